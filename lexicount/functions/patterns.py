@@ -131,9 +131,26 @@ def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[LiteralStep | Rege
     return steps
 
 
+def _reads_input_once(step: LiteralStep | RegexStep) -> bool:
+    """Whether the step's expression refers to its input text exactly once."""
+    return isinstance(step, RegexStep) or (len(step.literals) == 1 and step.guard is None)
+
+
 def plan_stages(patterns) -> list[list[LiteralStep | RegexStep]]:
-    steps = plan_steps(patterns)
-    return [steps[i : i + STEPS_PER_STAGE] for i in range(0, len(steps), STEPS_PER_STAGE)]
+    """Group steps into stages, each projected on its own.
+
+    A step that reads its input more than once (a guarded literal run reads
+    it in the test, the deletion and the fallback) or evaluates it outside
+    generated code (``aggregate``) starts a new stage, so its input is a
+    plain column and never a nested chain that would be evaluated again for
+    every reference.  Stages also hold at most ``STEPS_PER_STAGE`` steps.
+    """
+    stages: list[list[LiteralStep | RegexStep]] = []
+    for step in plan_steps(patterns):
+        if not stages or len(stages[-1]) >= STEPS_PER_STAGE or not _reads_input_once(step):
+            stages.append([])
+        stages[-1].append(step)
+    return stages
 
 
 def apply_steps(text: Column | str, steps) -> Column:
@@ -146,7 +163,8 @@ def apply_steps(text: Column | str, steps) -> Column:
 def strip_column(text: Column | str, patterns) -> Column:
     """One expression deleting ``patterns`` in order.
 
-    Suited to short lists; for arbitrary lists use ``apply_stages``.
+    Suited to short lists of regex patterns; for arbitrary lists use
+    ``apply_stages``.
     """
     return apply_steps(text, plan_steps(patterns))
 
@@ -154,12 +172,13 @@ def strip_column(text: Column | str, patterns) -> Column:
 def apply_stages(df: DataFrame, column: str, patterns) -> DataFrame:
     """Delete ``patterns`` in order from ``df[column]``, one stage per projection.
 
-    Each stage reads the previous stage's column twice (through ``coalesce``,
-    which never changes the value because a stage maps null to null and
-    non-null to non-null).  The optimizer only merges projections whose
-    costly inputs are read once, so the stages stay separate projections in
-    one pipelined code-generated stage instead of collapsing into one
-    expression thousands of levels deep.
+    Each stage reads the previous stage's column twice: its result is guarded
+    by ``octet_length(previous) >= 0``, which is true for every non-null text
+    and null (giving null, as the deletion itself would) otherwise.  The
+    optimizer only merges projections whose costly inputs are read once, so
+    the stages stay separate projections in one pipelined code-generated
+    stage instead of collapsing into one expression thousands of levels deep,
+    which would overflow the stack while planning.
     """
     stages = plan_stages(patterns)
     if not stages:
@@ -169,6 +188,6 @@ def apply_stages(df: DataFrame, column: str, patterns) -> DataFrame:
         prev = F.col(column)
         stripped = apply_steps(prev, stage)
         if len(stages) > 1:
-            stripped = F.coalesce(stripped, prev)
+            stripped = F.when(F.octet_length(prev) >= 0, stripped)
         df = df.select(*[stripped.alias(c) if c == column else F.col(c) for c in names])
     return df
