@@ -13,10 +13,14 @@ plan, the way a job ships small side files to every task):
   Spark runs on UTF-8 bytes without building Java strings.  Consecutive
   literals form one step, applied with ``aggregate`` over an array so that
   long lists do not nest thousands of expressions.
-* When every literal of such a step contains a common prefix and the text
-  does not contain it, no literal of the step can match, nothing is deleted
-  and so no new match can appear: the step is skipped for that row.  This
-  keeps lists of thousands of similar literals cheap.
+* When every literal of such a step contains one of a few short strings (a
+  common prefix, or rare characters such as digits) and the text contains
+  none of them, no literal of the step can match, nothing is deleted and so
+  no new match can appear: the step is skipped for that row.  This keeps
+  lists of thousands of identifiers cheap.
+* A pattern that is a literal between zero-width assertions (``\\bword\\b``)
+  only runs on texts containing that literal; consecutive such patterns
+  form one ``aggregate`` step.
 * Other patterns become ``regexp_replace`` with a constant pattern, compiled
   once per task.
 * The empty pattern deletes nothing and is dropped.
@@ -34,7 +38,7 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.text import as_column
+from lexicount.functions.text import as_column, literal_array
 
 # Characters with a meaning in Java regex syntax outside a character class.
 _REGEX_SYNTAX = set("\\^$.|?*+()[]{}")
@@ -45,6 +49,9 @@ STEPS_PER_STAGE = 48
 # A common prefix shorter than this is not worth a containment test.
 _MIN_GUARD = 2
 
+# At most this many single-character tests guard a run of literals.
+_MAX_ANCHORS = 10
+
 
 def literal_text(pattern: str) -> str | None:
     """The literal string ``pattern`` matches, or None if it uses regex syntax.
@@ -74,6 +81,20 @@ def literal_text(pattern: str) -> str | None:
     return "".join(out)
 
 
+def _char_rank(ch: str) -> int:
+    """How common a character is in prose, low for rare: digits, then other
+    ASCII symbols, then non-ASCII, then upper- and lower-case ASCII letters."""
+    if ch.isascii():
+        if ch.isdigit():
+            return 0
+        if ch.isupper():
+            return 4
+        if ch.islower():
+            return 5
+        return 1
+    return 3
+
+
 @dataclass(frozen=True)
 class LiteralStep:
     """Consecutive literal patterns, deleted one after another."""
@@ -81,28 +102,75 @@ class LiteralStep:
     literals: tuple[str, ...]
 
     @property
-    def guard(self) -> str | None:
+    def needles(self) -> tuple[str, ...] | None:
+        """Strings of which every literal contains at least one, or None.
+
+        If the text contains none of them, no literal of the step can match,
+        nothing is deleted and no new match can appear, so the step can be
+        skipped for that row.  Either the literals' common prefix, or one
+        rare character from each literal when few distinct ones cover all.
+        """
+        if len(self.literals) < 4:
+            return None
         prefix = commonprefix(list(self.literals))
-        return prefix if len(prefix) >= _MIN_GUARD else None
+        if len(prefix) >= _MIN_GUARD:
+            return (prefix,)
+        anchors = {min(lit, key=_char_rank) for lit in self.literals}
+        if len(anchors) <= _MAX_ANCHORS and all(_char_rank(a) < 4 for a in anchors):
+            return tuple(sorted(anchors))
+        return None
+
+    @property
+    def guarded(self) -> bool:
+        return self.needles is not None
+
+    def guard(self, text: Column) -> Column:
+        """True when the step may change ``text`` (see ``needles``)."""
+        needles = self.needles
+        test = text.contains(needles[0])
+        for needle in needles[1:]:
+            test = test | text.contains(needle)
+        return test
 
     def apply(self, text: Column) -> Column:
         if len(self.literals) == 1:
             result = F.replace(text, F.lit(self.literals[0]), F.lit(""))
         else:
             result = F.aggregate(
-                F.array(*[F.lit(s) for s in self.literals]),
+                literal_array(list(self.literals)),
                 text,
                 lambda acc, lit: F.replace(acc, lit, F.lit("")),
             )
-        guard = self.guard
-        if guard is None:
+        if not self.guarded:
             return result
-        return F.when(text.contains(guard), result).otherwise(text)
+        return F.when(self.guard(text), result).otherwise(text)
+
+
+# Zero-width assertions that may open or close a pattern without consuming text.
+_LEADING_ASSERTIONS = ("^", "\\b", "\\B", "\\A", "\\G")
+_TRAILING_ASSERTIONS = ("$", "\\b", "\\B", "\\z", "\\Z")
+
+
+def required_literal(pattern: str) -> str | None:
+    """A string every match of ``pattern`` contains, for patterns of the
+    form assertions + literal + assertions (such as ``\\bword\\b``)."""
+    core = pattern
+    changed = True
+    while changed:
+        changed = False
+        for a in _LEADING_ASSERTIONS:
+            if core.startswith(a):
+                core, changed = core[len(a):], True
+        for a in _TRAILING_ASSERTIONS:
+            if core.endswith(a) and not core.endswith("\\" + a):
+                core, changed = core[: -len(a)], True
+    literal = literal_text(core)
+    return literal if literal else None
 
 
 @dataclass(frozen=True)
 class RegexStep:
-    """One pattern with regex syntax."""
+    """One pattern with regex syntax, deleted with a constant ``regexp_replace``."""
 
     pattern: str
 
@@ -110,33 +178,80 @@ class RegexStep:
         return F.regexp_replace(text, F.lit(self.pattern), F.lit(""))
 
 
-def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[LiteralStep | RegexStep]:
+@dataclass(frozen=True)
+class NeedleRegexStep:
+    """Consecutive regex patterns that each contain a required literal.
+
+    Every pattern only runs on texts holding its literal (``\\bword\\b``
+    only where ``word`` occurs), which for lists of word patterns skips most
+    of the regex work.  The list is walked with ``aggregate``; a pattern is
+    compiled again only when it is actually applied after a different one.
+    """
+
+    patterns: tuple[str, ...]
+
+    def apply(self, text: Column) -> Column:
+        entries = literal_array(
+            [{"p": p, "n": required_literal(p)} for p in self.patterns], "struct<p:string,n:string>"
+        )
+        return F.aggregate(
+            entries,
+            text,
+            lambda acc, e: F.when(
+                acc.contains(e["n"]), F.regexp_replace(acc, e["p"], F.lit(""))
+            ).otherwise(acc),
+        )
+
+
+Step = LiteralStep | RegexStep | NeedleRegexStep
+
+
+def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[Step]:
     """Turn an ordered pattern list into deletion steps (see module doc)."""
-    steps: list[LiteralStep | RegexStep] = []
-    run: list[str] = []
+    steps: list[Step] = []
+    literals: list[str] = []
+    needled: list[str] = []
+
+    def flush_literals():
+        if literals:
+            steps.append(LiteralStep(tuple(literals)))
+            literals.clear()
+
+    def flush_needled():
+        if needled:
+            steps.append(NeedleRegexStep(tuple(needled)))
+            needled.clear()
+
     for pattern in patterns:
         if pattern == "":
             continue
         literal = literal_text(pattern)
         if literal is not None:
+            flush_needled()
             if literal:
-                run.append(literal)
+                literals.append(literal)
+            continue
+        flush_literals()
+        if required_literal(pattern) is not None:
+            needled.append(pattern)
             continue
-        if run:
-            steps.append(LiteralStep(tuple(run)))
-            run = []
+        flush_needled()
         steps.append(RegexStep(pattern))
-    if run:
-        steps.append(LiteralStep(tuple(run)))
+    flush_literals()
+    flush_needled()
     return steps
 
 
-def _reads_input_once(step: LiteralStep | RegexStep) -> bool:
-    """Whether the step's expression refers to its input text exactly once."""
-    return isinstance(step, RegexStep) or (len(step.literals) == 1 and step.guard is None)
+def _reads_input_once(step: Step) -> bool:
+    """Whether the step refers to its input once, inside generated code."""
+    if isinstance(step, RegexStep):
+        return True
+    if isinstance(step, LiteralStep):
+        return len(step.literals) == 1 and not step.guarded
+    return False
 
 
-def plan_stages(patterns) -> list[list[LiteralStep | RegexStep]]:
+def plan_stages(patterns) -> list[list[Step]]:
     """Group steps into stages, each projected on its own.
 
     A step that reads its input more than once (a guarded literal run reads
@@ -145,7 +260,7 @@ def plan_stages(patterns) -> list[list[LiteralStep | RegexStep]]:
     plain column and never a nested chain that would be evaluated again for
     every reference.  Stages also hold at most ``STEPS_PER_STAGE`` steps.
     """
-    stages: list[list[LiteralStep | RegexStep]] = []
+    stages: list[list[Step]] = []
     for step in plan_steps(patterns):
         if not stages or len(stages[-1]) >= STEPS_PER_STAGE or not _reads_input_once(step):
             stages.append([])

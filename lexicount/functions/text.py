@@ -15,6 +15,8 @@ The rules these expressions implement:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,3 +86,14 @@ def strip_leading_bom(text: Column | str) -> Column:
     """Remove one leading U+FEFF byte-order mark."""
     col = as_column(text)
     return F.when(col.startswith("\ufeff"), F.substring(col, 2, 1 << 30)).otherwise(col)
+
+
+def literal_array(values: list, element_type: str = "string") -> Column:
+    """A constant array column holding ``values``.
+
+    Built from one JSON literal that the optimizer folds into a constant, so
+    a list of thousands of values costs one expression instead of thousands.
+    ``element_type`` is a DDL type such as ``string`` or
+    ``struct<p:bigint,s:string>`` (struct values are given as dicts).
+    """
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -14,8 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.functions.patterns import LiteralStep, RegexStep, literal_text
-from lexicount.functions.text import line_pieces
+from lexicount.functions.patterns import (
+    LiteralStep,
+    NeedleRegexStep,
+    RegexStep,
+    plan_steps,
+    required_literal,
+)
+from lexicount.functions.text import line_pieces, literal_array
 from lexicount.operators.counting import count_words
 from lexicount.plans.word_counts import DEFAULT_SKIP_FILES, corpus_lines
 from lexicount.sources.patterns import (
@@ -48,16 +54,44 @@ def validate_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _hit(position: int, matches: F.Column, chars: F.Column) -> F.Column:
+def _hit(position, matches: F.Column, chars: F.Column) -> F.Column:
+    pos = position if isinstance(position, F.Column) else F.lit(position)
     return F.struct(
-        F.lit(position).cast("long").alias("position"),
+        pos.cast("long").alias("position"),
         matches.cast("long").alias("matches"),
         chars.cast("long").alias("chars"),
     )
 
 
-def _record(hits: F.Column, position: int, matches: F.Column, chars: F.Column) -> F.Column:
-    return F.when(chars > 0, F.array_append(hits, _hit(position, matches, chars))).otherwise(hits)
+def _nonempty_matches(text: F.Column, pattern) -> F.Column:
+    pat = pattern if isinstance(pattern, F.Column) else F.lit(pattern)
+    return F.size(F.filter(F.regexp_extract_all(text, pat, 0), lambda m: m != F.lit("")))
+
+
+def _positioned_steps(patterns: list[str]):
+    """Deletion steps paired with the list positions of their patterns."""
+    kept = [(i, p) for i, p in enumerate(patterns) if p != ""]
+    cursor = 0
+    for step in plan_steps([p for _, p in kept]):
+        size = len(step.literals) if isinstance(step, LiteralStep) else (
+            len(step.patterns) if isinstance(step, NeedleRegexStep) else 1
+        )
+        yield [i for i, _ in kept[cursor : cursor + size]], step
+        cursor += size
+
+
+def _recording(delete):
+    """An ``aggregate`` merge function applying ``delete`` and recording its hit."""
+
+    def merge(acc, e):
+        after, hit = delete(acc["text"], e)
+        changed = F.struct(
+            after.alias("text"),
+            F.when(after != acc["text"], F.array_append(acc["hits"], hit)).otherwise(acc["hits"]).alias("hits"),
+        )
+        return F.when(acc["text"].contains(e["n"]), changed).otherwise(acc)
+
+    return merge
 
 
 def pattern_deletions(
@@ -65,12 +99,11 @@ def pattern_deletions(
 ) -> DataFrame:
     """``position, pattern, matches, chars_deleted`` for each kept pattern.
 
-    Every non-null line piece runs through the list in order; each pattern
-    records the non-empty matches it deletes and the code points they held.
-    A row only carries entries for patterns that deleted something, so the
-    per-pattern totals come from a small exploded set, not one value per row
-    and pattern.  Literal runs share one ``aggregate`` expression; every
-    regex pattern is its own projection.
+    Every non-null line piece runs through the list in order, exactly as in
+    skip mode; each pattern records the non-empty matches it deletes and the
+    code points they held.  A row only carries entries for patterns that
+    deleted something from it, so the per-pattern totals come from a small
+    exploded set, not one value per row and pattern.
     """
     files = read_table(spark, tables_dir, "pattern_files")
     ordered = patterns_from_table(files, skip_files)
@@ -79,60 +112,36 @@ def pattern_deletions(
     hit_type = "array<struct<position:bigint,matches:bigint,chars:bigint>>"
     df = pieces.select("text", F.array().cast(hit_type).alias("hits"))
 
-    runs: list[tuple[list[int], LiteralStep | RegexStep]] = []
-    pending: list[tuple[int, str]] = []
-
-    def flush():
-        if pending:
-            runs.append(([p for p, _ in pending], LiteralStep(tuple(s for _, s in pending))))
-            pending.clear()
-
-    for position, pattern in enumerate(patterns):
-        literal = literal_text(pattern)
-        if pattern == "" or literal == "":
-            continue
-        if literal is not None:
-            pending.append((position, literal))
-            continue
-        flush()
-        runs.append(([position], RegexStep(pattern)))
-    flush()
-
-    for positions, step in runs:
+    for positions, step in _positioned_steps(patterns):
         text, hits = F.col("text"), F.col("hits")
         if isinstance(step, RegexStep):
             after = step.apply(text)
-            chars = F.length(text) - F.length(after)
-            found = F.regexp_extract_all(text, F.lit(step.pattern), 0)
-            matches = F.size(F.filter(found, lambda m: m != F.lit("")))
-            new_text, new_hits = after, _record(hits, positions[0], matches, chars)
-        else:
-            entries = F.array(
-                *[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s")) for p, s in zip(positions, step.literals)]
-            )
-            start = F.struct(text.alias("text"), hits.alias("hits"))
-
-            def merge(acc, entry):
-                after = F.replace(acc["text"], entry["s"], F.lit(""))
-                chars = F.length(acc["text"]) - F.length(after)
-                matches = chars / F.length(entry["s"])
-                hit = F.struct(
-                    entry["p"].cast("long").alias("position"),
-                    matches.cast("long").alias("matches"),
-                    chars.cast("long").alias("chars"),
-                )
-                return F.struct(
-                    after.alias("text"),
-                    F.when(chars > 0, F.array_append(acc["hits"], hit)).otherwise(acc["hits"]).alias("hits"),
-                )
-
-            folded = F.aggregate(entries, start, merge)
-            guard = step.guard
-            if guard is not None:
-                folded = F.when(text.contains(guard), folded).otherwise(start)
-            df = df.select(folded.alias("state")).select("state.text", "state.hits")
+            hit = _hit(positions[0], _nonempty_matches(text, step.pattern), F.length(text) - F.length(after))
+            new_hits = F.when(after != text, F.array_append(hits, hit)).otherwise(hits)
+            df = df.select(after.alias("text"), new_hits.alias("hits"))
             continue
-        df = df.select(new_text.alias("text"), new_hits.alias("hits"))
+        if isinstance(step, LiteralStep):
+            entries = [{"p": p, "s": s, "n": s} for p, s in zip(positions, step.literals)]
+
+            def delete(acc_text, e):
+                after = F.replace(acc_text, e["s"], F.lit(""))
+                chars = F.length(acc_text) - F.length(after)
+                return after, _hit(e["p"], chars / F.length(e["s"]), chars)
+        else:
+            entries = [{"p": p, "s": s, "n": required_literal(s)} for p, s in zip(positions, step.patterns)]
+
+            def delete(acc_text, e):
+                after = F.regexp_replace(acc_text, e["s"], F.lit(""))
+                chars = F.length(acc_text) - F.length(after)
+                return after, _hit(e["p"], _nonempty_matches(acc_text, e["s"]), chars)
+
+        start = F.struct(text.alias("text"), hits.alias("hits"))
+        walked = F.aggregate(
+            literal_array(entries, "struct<p:bigint,s:string,n:string>"), start, _recording(delete)
+        )
+        if isinstance(step, LiteralStep) and step.guarded:
+            walked = F.when(step.guard(text), walked).otherwise(start)
+        df = df.select(walked.alias("state")).select("state.text", "state.hits")
 
     # explode_outer keeps the optimizer from inferring a non-empty-array filter
     # and pushing it, with the whole chain of deletions, below the projections.
