@@ -83,7 +83,10 @@ def patterns_from_table(pattern_files: DataFrame, names) -> DataFrame:
         return ordered_patterns(
             pattern_files.sparkSession.createDataFrame([], "file_rank int, content string")
         )
-    ranks = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    first_rank = {}
+    for i, n in enumerate(names):
+        first_rank.setdefault(n, i)
+    ranks = F.create_map(*[x for n, i in first_rank.items() for x in (F.lit(n), F.lit(i))])
     wanted = pattern_files.where(F.col("name").isin(names))
     present = {r["name"] for r in wanted.select("name").distinct().collect()}
     missing = [n for n in names if n not in present]
