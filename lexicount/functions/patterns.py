@@ -306,3 +306,30 @@ def apply_stages(df: DataFrame, column: str, patterns) -> DataFrame:
             stripped = F.when(F.octet_length(prev) >= 0, stripped)
         df = df.select(*[stripped.alias(c) if c == column else F.col(c) for c in names])
     return df
+
+
+def apply_keyed_stages(df: DataFrame, column: str, key: str, patterns_by_key: dict) -> DataFrame:
+    """Delete a different ordered pattern list from each row, chosen by ``df[key]``.
+
+    Rows whose key has no list are left unchanged.  Every list keeps its own
+    stage boundaries; stage ``i`` of all lists is one projection holding a
+    ``CASE`` on the key, so one pass over the rows serves any number of
+    lists and each row only runs its own list.
+    """
+    staged = {k: plan_stages(p) for k, p in patterns_by_key.items()}
+    depth = max((len(s) for s in staged.values()), default=0)
+    names = df.columns
+    for i in range(depth):
+        prev = F.col(column)
+        branches = None
+        for k, stages in staged.items():
+            if i >= len(stages):
+                continue
+            cond = F.col(key) == F.lit(k)
+            result = apply_steps(prev, stages[i])
+            branches = F.when(cond, result) if branches is None else branches.when(cond, result)
+        stripped = branches.otherwise(prev)
+        if depth > 1:
+            stripped = F.when(F.octet_length(prev) >= 0, stripped)
+        df = df.select(*[stripped.alias(c) if c == column else F.col(c) for c in names])
+    return df

@@ -130,3 +130,38 @@ def collect_patterns(ordered: DataFrame) -> list[str]:
 def load_patterns(pattern_files: DataFrame, names) -> list[str]:
     """Validated, ordered distinct patterns of the named pattern files."""
     return collect_patterns(patterns_from_table(pattern_files, names))
+
+
+def pattern_catalog(pattern_files: DataFrame) -> dict[str, list[tuple[str, bool]]]:
+    """Every pattern file's lines with their validity, collected once.
+
+    Returns ``{name: [(pattern, valid), ...]}`` in line order.  Pattern files
+    are a small parameter table, and collecting it once lets a job resolve
+    many pattern lists without a Spark job per list.
+    """
+    lines = pattern_lines(pattern_files.select("name", "content")).select(
+        "name", "line_no", "pattern", java_regex_valid("pattern").alias("valid")
+    )
+    catalog: dict[str, list[tuple[int, str, bool]]] = {}
+    for r in lines.collect():
+        catalog.setdefault(r["name"], []).append((r["line_no"], r["pattern"], r["valid"]))
+    names = [r["name"] for r in pattern_files.select("name").collect()]
+    return {n: [(p, v) for _, p, v in sorted(catalog.get(n, []))] for n in names}
+
+
+def resolve_patterns(catalog: dict[str, list[tuple[str, bool]]], names) -> list[str]:
+    """The ordered distinct patterns of ``names`` from a ``pattern_catalog``.
+
+    Raises ``PatternFileError`` for hidden, missing or invalid files.
+    """
+    names = _check_names(names)
+    missing = [n for n in names if n not in catalog]
+    if missing:
+        raise PatternFileError(f"pattern files not found: {missing}")
+    seen: dict[str, None] = {}
+    for name in names:
+        for pattern, valid in catalog[name]:
+            if not valid:
+                raise PatternFileError(f"invalid regular expression in {name}: {pattern!r}")
+            seen.setdefault(pattern, None)
+    return list(seen)
