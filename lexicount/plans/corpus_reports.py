@@ -131,13 +131,15 @@ def corpus_offenders(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
     files = read_table(spark, tables_dir, "corpus_files")
     ids = files.select("file_id")
     hidden_ids = files.where(~visible()).select("file_id")
-    line_key = Window.partitionBy("file_id", "byte_offset").orderBy(F.lit(1))
     late = F.col("landed_at") > F.col("modified_at") + F.expr("INTERVAL 24 HOURS")
+    # Repeats are found from the keys alone (16 bytes a row cross the network,
+    # not the text); a record names the key and how many extra copies it has.
+    copies = lines.groupBy("file_id", "byte_offset").agg(F.count(F.lit(1)).alias("copies"))
     return {
         "orphan_rows": lines.join(ids, "file_id", "left_anti"),
-        "repeated_rows": lines.withColumn("copy", F.row_number().over(line_key))
-        .where(F.col("copy") > 1)
-        .drop("copy"),
+        "repeated_rows": copies.where(F.col("copies") > 1).select(
+            "file_id", "byte_offset", (F.col("copies") - 1).alias("extra_copies")
+        ),
         "null_lines": lines.where(F.col("line").isNull()),
         "hidden_rows": lines.join(hidden_ids, "file_id", "left_semi"),
         "empty_files": files.where(visible()).join(lines.select("file_id"), "file_id", "left_anti"),
@@ -150,7 +152,8 @@ def validate_corpus(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     """Count offenders of each check; offending records go to ``quarantine_dir/<check>``.
 
     The counts are read back from the quarantine tables, so each check's
-    records are computed once.
+    records are computed once.  Repeated rows are recorded by key with their
+    number of extra copies, since the copies are identical.
     """
     target = quarantine_dir or fresh_path(spark, "corpus-quarantine")
     offenders = corpus_offenders(spark, tables_dir)
@@ -158,7 +161,10 @@ def validate_corpus(spark: SparkSession, tables_dir: str, quarantine_dir: str |
         offenders[check].write.mode("errorifexists").parquet(f"{target}/{check}")
     counts = [
         spark.read.parquet(f"{target}/{check}").agg(
-            F.lit(check).alias("check"), F.count(F.lit(1)).alias("offenders")
+            F.lit(check).alias("check"),
+            (F.coalesce(F.sum("extra_copies"), F.lit(0)) if check == "repeated_rows" else F.count(F.lit(1)))
+            .cast("long")
+            .alias("offenders"),
         )
         for check in CORPUS_CHECKS
     ]

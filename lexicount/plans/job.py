@@ -39,15 +39,18 @@ def word_count_job(
     output_folder: str,
     case_sensitive: bool = True,
     skip_files=(),
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
 ) -> JobReport:
     """Count the words of ``input_folder`` into ``output_folder``.
 
     Fails before reading anything if ``output_folder`` exists, or if a skip
     file is missing, hidden or holds an invalid pattern.  Part files are
     committed together; a failed run leaves no ``_SUCCESS`` marker and no
-    committed part.  ``num_partitions`` part files are written, each ordered
-    by the UTF-8 bytes of its words (one file gives one total order).
+    committed part.  Every part file is ordered by the UTF-8 bytes of its
+    words.  By default words are range-partitioned over many part files,
+    so a large vocabulary is sorted and written by many tasks and the parts,
+    taken in name order, form one total order; ``num_partitions=1`` writes a
+    single part file.
     """
     if path_exists(spark, output_folder):
         raise OutputExistsError(output_folder)
@@ -55,7 +58,7 @@ def word_count_job(
     observed = Observation("input")
     lines = read_lines(spark, input_folder).observe(observed, F.count(F.lit(1)).alias("input_lines"))
     counts = count_words(lines, "line", case_sensitive, patterns)
-    write_counts(counts, output_folder, num_partitions)
+    write_counts(counts, output_folder, num_partitions, by_range=True)
     written = read_counts(spark, output_folder).agg(
         F.coalesce(F.sum("cnt"), F.lit(0)).alias("input_words"), F.count(F.lit(1)).alias("output_words")
     ).collect()[0]
