@@ -18,9 +18,9 @@ plan, the way a job ships small side files to every task):
   none of them, no literal of the step can match, nothing is deleted and so
   no new match can appear: the step is skipped for that row.  This keeps
   lists of thousands of identifiers cheap.
-* A pattern that is a literal between zero-width assertions (``\\bword\\b``)
-  only runs on texts containing that literal; consecutive such patterns
-  form one ``aggregate`` step.
+* A regex pattern whose matches all contain a known literal (``\\bword\\b``,
+  ``https?://...``) only runs on texts containing that literal; consecutive
+  such patterns form one ``aggregate`` step.
 * Other patterns become ``regexp_replace`` with a constant pattern, compiled
   once per task.
 * The empty pattern deletes nothing and is dropped.
@@ -146,26 +146,120 @@ class LiteralStep:
         return F.when(self.guard(text), result).otherwise(text)
 
 
-# Zero-width assertions that may open or close a pattern without consuming text.
+# Zero-width assertions that may open a pattern without consuming text.
 _LEADING_ASSERTIONS = ("^", "\\b", "\\B", "\\A", "\\G")
-_TRAILING_ASSERTIONS = ("$", "\\b", "\\B", "\\z", "\\Z")
+_QUANTIFIERS = set("?*+{")
 
 
 def required_literal(pattern: str) -> str | None:
-    """A string every match of ``pattern`` contains, for patterns of the
-    form assertions + literal + assertions (such as ``\\bword\\b``)."""
+    """A non-empty string that every match of ``pattern`` contains, or None.
+
+    The pattern's leading literal run, after any leading zero-width
+    assertions, is such a string: ``\\bword\\b`` gives ``word``,
+    ``https?://[^ ]*`` gives ``http`` (the quantified ``s`` is dropped) and
+    ``<[^>]*>`` gives ``<``.  Patterns with alternation, or that start with a
+    group, class or escape sequence, give None.
+    """
+    if "|" in pattern:
+        return None
     core = pattern
-    changed = True
-    while changed:
-        changed = False
+    stripped = True
+    while stripped:
+        stripped = False
         for a in _LEADING_ASSERTIONS:
             if core.startswith(a):
-                core, changed = core[len(a):], True
-        for a in _TRAILING_ASSERTIONS:
-            if core.endswith(a) and not core.endswith("\\" + a):
-                core, changed = core[: -len(a)], True
-    literal = literal_text(core)
-    return literal if literal else None
+                core, stripped = core[len(a):], True
+    run: list[str] = []
+    i = 0
+    while i < len(core):
+        ch = core[i]
+        if ch == "\\":
+            if i + 1 >= len(core):
+                return None
+            nxt = core[i + 1]
+            if nxt.isascii() and nxt.isalnum():
+                break
+            run.append(nxt)
+            i += 2
+            continue
+        if ch in _REGEX_SYNTAX:
+            break
+        run.append(ch)
+        i += 1
+    if i < len(core) and core[i] in _QUANTIFIERS and run:
+        run.pop()
+    literal = "".join(run)
+    return literal or _required_char(core)
+
+
+def _skip_quantifier(pattern: str, i: int) -> int:
+    """Index after a quantifier (and its lazy/possessive mark) starting at ``i``."""
+    if i < len(pattern) and pattern[i] == "{":
+        close = pattern.find("}", i)
+        i = len(pattern) if close < 0 else close + 1
+    elif i < len(pattern) and pattern[i] in "?*+":
+        i += 1
+    if i < len(pattern) and pattern[i] in "?+":
+        i += 1
+    return i
+
+
+def _required_char(pattern: str) -> str | None:
+    """A literal character that stands unquantified at the top level of a
+    pattern without groups, so every match contains it (``@`` in
+    ``[a-z]+@[a-z]+``)."""
+    if "(" in pattern or "\\Q" in pattern:
+        return None
+    i = 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "[":
+            depth, j = 1, i + 1
+            if j < len(pattern) and pattern[j] == "^":
+                j += 1
+            if j < len(pattern) and pattern[j] == "]":
+                return None
+            while j < len(pattern) and depth:
+                if pattern[j] == "\\":
+                    j += 2
+                    continue
+                if pattern[j] == "[":
+                    return None
+                if pattern[j] == "]":
+                    depth -= 1
+                j += 1
+            if depth:
+                return None
+            i = _skip_quantifier(pattern, j)
+            continue
+        if ch == "\\":
+            if i + 1 >= len(pattern):
+                return None
+            nxt = pattern[i + 1]
+            if nxt.isascii() and nxt.isalnum():
+                j = i + 2
+                if nxt in "pP" and j < len(pattern) and pattern[j] == "{":
+                    close = pattern.find("}", j)
+                    if close < 0:
+                        return None
+                    j = close + 1
+                elif nxt not in "pPbBAGzZdDsSwWhHvVRX":
+                    return None
+                i = _skip_quantifier(pattern, j)
+                continue
+            literal, j = nxt, i + 2
+        elif ch in ".^$":
+            i = _skip_quantifier(pattern, i + 1)
+            continue
+        elif ch in _REGEX_SYNTAX:
+            return None
+        else:
+            literal, j = ch, i + 1
+        if j < len(pattern) and pattern[j] in _QUANTIFIERS:
+            i = _skip_quantifier(pattern, j)
+            continue
+        return literal
+    return None
 
 
 @dataclass(frozen=True)

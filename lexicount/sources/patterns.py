@@ -128,25 +128,34 @@ def collect_patterns(ordered: DataFrame) -> list[str]:
 
 
 def load_patterns(pattern_files: DataFrame, names) -> list[str]:
-    """Validated, ordered distinct patterns of the named pattern files."""
-    return collect_patterns(patterns_from_table(pattern_files, names))
+    """Validated, ordered distinct patterns of the named pattern files.
+
+    One small Spark job reads and checks the named files; the order is then
+    resolved on the driver (see ``resolve_patterns``).
+    """
+    names = _check_names(names)
+    if not names:
+        return []
+    return resolve_patterns(pattern_catalog(pattern_files.where(F.col("name").isin(names))), names)
 
 
 def pattern_catalog(pattern_files: DataFrame) -> dict[str, list[tuple[str, bool]]]:
-    """Every pattern file's lines with their validity, collected once.
+    """Every pattern file's lines with their validity, collected in one job.
 
-    Returns ``{name: [(pattern, valid), ...]}`` in line order.  Pattern files
-    are a small parameter table, and collecting it once lets a job resolve
-    many pattern lists without a Spark job per list.
+    Returns ``{name: [(pattern, valid), ...]}`` in line order (an empty list
+    for an empty file).  Pattern files are a small parameter table, and
+    collecting it once lets a job resolve many pattern lists without a Spark
+    job per list.
     """
-    lines = pattern_lines(pattern_files.select("name", "content")).select(
-        "name", "line_no", "pattern", java_regex_valid("pattern").alias("valid")
-    )
+    lines = pattern_files.select(
+        "name", F.posexplode_outer(drop_final_terminator(line_pieces("content"))).alias("line_no", "pattern")
+    ).select("name", "line_no", "pattern", java_regex_valid("pattern").alias("valid"))
     catalog: dict[str, list[tuple[int, str, bool]]] = {}
     for r in lines.collect():
-        catalog.setdefault(r["name"], []).append((r["line_no"], r["pattern"], r["valid"]))
-    names = [r["name"] for r in pattern_files.select("name").collect()]
-    return {n: [(p, v) for _, p, v in sorted(catalog.get(n, []))] for n in names}
+        entries = catalog.setdefault(r["name"], [])
+        if r["line_no"] is not None:
+            entries.append((r["line_no"], r["pattern"], r["valid"]))
+    return {n: [(p, v) for _, p, v in sorted(entries)] for n, entries in catalog.items()}
 
 
 def resolve_patterns(catalog: dict[str, list[tuple[str, bool]]], names) -> list[str]:

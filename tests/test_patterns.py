@@ -37,9 +37,37 @@ def test_required_literal():
     assert required_literal("\\bword\\b") == "word"
     assert required_literal("^x") == "x"
     assert required_literal("a$") == "a"
+    assert required_literal("https?://[^ ]*") == "http"
+    assert required_literal("<[^>]*>") == "<"
     assert required_literal("\\b\\w+\\b") is None
     assert required_literal("^") is None
-    assert required_literal("a\\\\$") is None
+    assert required_literal("a|b") is None
+    assert required_literal("ab*") == "a"
+    assert required_literal("a{2}") is None
+    assert required_literal("[a-z]+@[a-z]+") == "@"
+    assert required_literal("[0-9]+([.,][0-9]+)*") is None
+    assert required_literal("\\p{M}") is None
+
+
+GUARD_PATTERNS = [
+    "\\bcat\\b", "https?://[^ ]*", "<[^>]*>", "ab*c", "do?g", "\\[[0-9]+\\]", "^a", "o$", "xy+",
+    "[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+", "\\s+:\\s*", "\\w+\\.com", "[0-9]{2,3}kg",
+]
+# Made-up lines with links, markup and near misses of each pattern.
+GUARD_LINES = [
+    "a cat <b>x</b> http://e.x/y https://z", "acbc abbbc dg dog [12] [x]", "o", "xxy xy catcat", "a",
+    "mail jo.e@ex.com or x@y : ok  :b", "12kg 1234kg 5kg site.com", "plain words only",
+]
+
+
+def test_required_literal_is_in_every_match(spark):
+    df = spark.createDataFrame([(s,) for s in GUARD_LINES], "line string")
+    for pattern in GUARD_PATTERNS:
+        needle = required_literal(pattern)
+        assert needle is not None
+        matches = [m for r in df.select(F.regexp_extract_all("line", F.lit(pattern), 0).alias("m")).collect() for m in r.m]
+        assert matches, pattern
+        assert all(needle in m for m in matches), pattern
 
 
 def test_plan_steps_kinds():
@@ -59,6 +87,7 @@ def _brute_force(df, column, patterns):
 
 PATTERN_LISTS = [
     ["ZX-12", "ZX-ab", "ZX-", "\\bcat\\b", "dog", "\\s+", "^a", "o$"],
+    ["https?://[^ \\t]*", "[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+", "<[^>]*>", "&[a-z]+;", "[0-9]+([.,][0-9]+)*", "#[0-9]+"],
     [f"id{i:03d}x" for i in range(60)] + ["\\bid\\b", "[0-9]+", "d0"],
     ["\\bthe\\b", "\\ba\\b", "\\.", ",", "!", "é", "​", "\\p{M}"],
     [f"\\bw{i}\\b" for i in range(30)] + [f"w{i}" for i in range(30)],
@@ -70,6 +99,7 @@ LINES = [
     "id001x id002xid003x id0 d0d0 12345",
     "a cat\tsat, on the mat! é é x​y",
     "w1 w2w3 w29 w30 ow1",
+    "see https://ex.com/a?b=1 or mail a.b@c.org &amp; <i>x</i> #12 3.5,7",
     "",
     "o",
     None,
@@ -165,3 +195,9 @@ def test_hash_order_matches_java_hash_set_for_small_sets(spark):
     # java.util.HashSet of "a", "b", "c" iterates in slot order of their hashes 97, 98, 99.
     table = _pattern_table(spark, {"p.txt": "c\nb\na\n"})
     assert pattern_reports.hash_set_order(patterns_from_table(table, ["p.txt"])) == ["a", "b", "c"]
+
+
+def test_driver_and_spark_orders_agree(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/pattern_files.parquet")
+    for names in (["order_a.txt", "order_b.txt"], ["frequent.txt", "punctuation.txt", "frequent.txt"], ["empty.txt"]):
+        assert load_patterns(files, names) == collect_patterns(patterns_from_table(files, names))
