@@ -4,7 +4,8 @@ Every summary here is built with partial aggregation: each task folds its
 tokens into a fixed-size summary, and only summaries cross the network.
 Memory per task is bounded by the summary size, never by the vocabulary.
 
-* Distinct words: HyperLogLog++ (``approx_count_distinct``).
+* Distinct words: a HyperLogLog sketch (``hll_sketch_agg`` with 2^14
+  registers, relative standard error about 0.8%).
 * Heavy hitters: a frequent-items sketch (``approx_top_k``) proposes a
   bounded candidate list, whose counts are then taken exactly in a second
   pass that only tracks those candidates.
@@ -22,9 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01, word_col: str = "word") -> DataFrame:
-    """One row, ``approx_distinct``: estimated distinct words (relative std. error ``rsd``)."""
-    return tokens.agg(F.approx_count_distinct(word_col, rsd).cast("double").alias("approx_distinct"))
+HLL_LG_K = 14
+
+
+def approx_distinct(column: F.Column | str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct values, from a HyperLogLog sketch of ``2**lg_k`` registers."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_distinct_words(tokens: DataFrame, lg_k: int = HLL_LG_K, word_col: str = "word") -> DataFrame:
+    """One row, ``approx_distinct``: estimated distinct words."""
+    return tokens.agg(approx_distinct(word_col, lg_k).alias("approx_distinct"))
 
 
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, word_col: str = "word") -> DataFrame:

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import fold_case
-from lexicount.operators.sketches import approx_distinct_words, count_min_estimates, heavy_hitters
+from lexicount.operators.sketches import approx_distinct, approx_distinct_words, count_min_estimates, heavy_hitters
 from lexicount.operators.tokens import tokenize, words
 from lexicount.plans.word_counts import DEFAULT_SKIP_FILES, corpus_lines, corpus_patterns
 
 
-def approx_vocabulary_size(
-    spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKIP_FILES, rsd: float = 0.01
-) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKIP_FILES) -> DataFrame:
     """``mode, approx_distinct`` for the four counting modes, from HyperLogLog sketches.
 
+    Each estimate has a relative standard error of about 0.8%.
+
     Plain and folded estimates share one pass over the plain tokens (a
     folded token is the lowercased plain token).
     """
     patterns = corpus_patterns(spark, tables_dir, skip_files)
     lines = corpus_lines(spark, tables_dir)
     plain = tokenize(lines, "line").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("plain"),
-        F.approx_count_distinct(fold_case("word"), rsd).cast("double").alias("folded"),
+        approx_distinct("word").alias("plain"),
+        approx_distinct(fold_case("word")).alias("folded"),
     )
     both = plain.select(
         F.inline(
@@ -35,8 +35,8 @@ def approx_vocabulary_size(
             )
         )
     )
-    skip = approx_distinct_words(words(lines, "line", True, patterns), rsd)
-    folded_skip = approx_distinct_words(words(lines, "line", False, patterns), rsd)
+    skip = approx_distinct_words(words(lines, "line", True, patterns))
+    folded_skip = approx_distinct_words(words(lines, "line", False, patterns))
     parts = [
         both,
         skip.select(F.lit("skip").alias("mode"), "approx_distinct"),
