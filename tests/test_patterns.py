@@ -201,3 +201,20 @@ def test_driver_and_spark_orders_agree(spark, sf001):
     files = spark.read.parquet(f"{sf001}/pattern_files.parquet")
     for names in (["order_a.txt", "order_b.txt"], ["frequent.txt", "punctuation.txt", "frequent.txt"], ["empty.txt"]):
         assert load_patterns(files, names) == collect_patterns(patterns_from_table(files, names))
+
+
+@pytest.mark.parametrize(
+    "names",
+    [list(word_counts.DEFAULT_SKIP_FILES), ["order_a.txt", "order_b.txt"], ["frequent.txt", "junk_ids.txt"]],
+)
+def test_hash_order_matches_a_real_java_hash_set(spark, sf001, names):
+    ordered = patterns_from_table(spark.read.parquet(f"{sf001}/pattern_files.parquet"), names)
+    plain = collect_patterns(ordered)
+    java_set = spark.sparkContext._jvm.java.util.HashSet()
+    for p in plain:
+        java_set.add(p)
+    iterator = java_set.iterator()
+    in_java_order = []
+    while iterator.hasNext():
+        in_java_order.append(iterator.next())
+    assert pattern_reports.hash_set_order(ordered) == in_java_order
