@@ -6,7 +6,7 @@
   runs in order, to tune skip files.
 * ``word_count_skip_hash_order``: skip-mode counts with the patterns applied
   in the iteration order of a ``java.util.HashSet`` filled in file and line
-  order, which is how the original job held them.
+  order, which is how earlier runs of the job held them.
 """
 
 from __future__ import annotations
