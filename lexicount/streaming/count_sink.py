@@ -7,8 +7,9 @@ totals of the keys that batch changed.  This sink stores them as
 ``<root>/epoch=<E>/part-<P>.tsv``
 
 Each file is written under a temporary name and renamed when its task
-succeeds, so a retried task or a replayed epoch after a restart rewrites the
-same file instead of adding a second copy.  The current count of a key is
+succeeds.  A replayed epoch (after a restart) or a second attempt of a task
+produces the same rows, so once a file is in place later copies are
+dropped instead of adding a second copy.  The current count of a key is
 the one from its highest epoch.  It runs in the executors' Python workers
 and reaches storage through ``pyarrow.fs``, so the root may be any
 file-system URI that pyarrow supports.
@@ -28,12 +29,14 @@ class EpochFileWriter:
         self.columns = columns
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
+        import uuid
+
         from pyarrow import fs
 
         self.fs, base = fs.FileSystem.from_uri(self.root)
         self.dir = f"{base}/epoch={epoch_id}"
         self.name = f"{self.dir}/part-{partition_id:05d}.tsv"
-        self.tmp = f"{self.dir}/.part-{partition_id:05d}.tsv.tmp"
+        self.tmp = f"{self.dir}/.part-{partition_id:05d}-{uuid.uuid4().hex}.tmp"
         self.fs.create_dir(self.dir, recursive=True)
         self.out = self.fs.open_output_stream(self.tmp)
         return True
@@ -43,9 +46,15 @@ class EpochFileWriter:
         self.out.write(("\t".join(values) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
+        from pyarrow import fs
+
         self.out.close()
-        if error is None:
+        committed = self.fs.get_file_info(self.name).type != fs.FileType.NotFound
+        if error is None and not committed:
             self.fs.move(self.tmp, self.name)
+        else:
+            # A replayed epoch writes the same rows again; the first copy stays.
+            self.fs.delete_file(self.tmp)
 
 
 def start_count_stream(
