@@ -369,15 +369,6 @@ def apply_steps(text: Column | str, steps) -> Column:
     return col
 
 
-def strip_column(text: Column | str, patterns) -> Column:
-    """One expression deleting ``patterns`` in order.
-
-    Suited to short lists of regex patterns; for arbitrary lists use
-    ``apply_stages``.
-    """
-    return apply_steps(text, plan_steps(patterns))
-
-
 def apply_stages(df: DataFrame, column: str, patterns) -> DataFrame:
     """Delete ``patterns`` in order from ``df[column]``, one stage per projection.
 
