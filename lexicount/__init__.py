@@ -1,0 +1,11 @@
+"""Word counting over large text collections on Apache Spark.
+
+The most used entry points:
+
+* ``lexicount.operators.counting.count_words`` — counts of a text column;
+* ``lexicount.plans.job.word_count_job`` — a folder of text files in, sorted
+  ``word<TAB>count`` part files out;
+* ``lexicount.sources.text_files.read_lines`` and
+  ``lexicount.sources.patterns.read_skip_patterns`` — the file readers;
+* ``lexicount.sinks.count_files.write_counts`` — the count file writer.
+"""
