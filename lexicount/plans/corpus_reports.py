@@ -133,13 +133,18 @@ def corpus_offenders(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
     hidden_ids = files.where(~visible()).select("file_id")
     late = F.col("landed_at") > F.col("modified_at") + F.expr("INTERVAL 24 HOURS")
     # Repeats are found from the keys alone (16 bytes a row cross the network,
-    # not the text); a record names the key and how many extra copies it has.
-    copies = lines.groupBy("file_id", "byte_offset").agg(F.count(F.lit(1)).alias("copies"))
+    # not the text); only the few repeated keys then fetch their line.  A
+    # record holds the row once with the number of extra copies.
+    key = ["file_id", "byte_offset"]
+    copies = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    repeated = (
+        lines.join(copies, key)
+        .dropDuplicates(key)
+        .select(*key, "line", (F.col("copies") - 1).alias("extra_copies"))
+    )
     return {
         "orphan_rows": lines.join(ids, "file_id", "left_anti"),
-        "repeated_rows": copies.where(F.col("copies") > 1).select(
-            "file_id", "byte_offset", (F.col("copies") - 1).alias("extra_copies")
-        ),
+        "repeated_rows": repeated,
         "null_lines": lines.where(F.col("line").isNull()),
         "hidden_rows": lines.join(hidden_ids, "file_id", "left_semi"),
         "empty_files": files.where(visible()).join(lines.select("file_id"), "file_id", "left_anti"),
