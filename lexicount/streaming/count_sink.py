@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.sources.text_files import path_exists
+
 
 class EpochFileWriter:
     """``ForeachWriter`` storing each epoch's updated rows as tab-separated files."""
@@ -77,6 +79,9 @@ def read_latest_counts(spark: SparkSession, root: str, keys: list[str], count: s
     """The current count per key: the value written in the key's highest epoch."""
     types = types or {}
     names = keys + [count]
+    if not path_exists(spark, root):
+        schema = ", ".join(f"{n} {types.get(n, 'bigint' if n == count else 'string')}" for n in names)
+        return spark.createDataFrame([], schema)
     raw = spark.read.text(root)
     fields = F.split("value", "\t", -1)
     cols = [

@@ -87,3 +87,12 @@ def test_late_files_are_dropped(spark, scratch):
     )
     got = {(r.day, r.word): r.cnt for r in rows.collect()}
     assert got == {(10, "w"): 3, (10, "v"): 1, (12, "w"): 1}
+
+
+def test_empty_stream_reads_empty(spark, scratch):
+    source = os.path.join(scratch, "empty")
+    os.makedirs(source)
+    table = os.path.join(scratch, "table")
+    stream = spark.readStream.schema("line string").parquet(source)
+    stream_word_counts(stream, table, os.path.join(scratch, "checkpoint"))
+    assert read_word_counts(spark, table).count() == 0
