@@ -18,6 +18,9 @@ plan, the way a job ships small side files to every task):
   none of them, no literal of the step can match, nothing is deleted and so
   no new match can appear: the step is skipped for that row.  This keeps
   lists of thousands of identifiers cheap.
+* Consecutive whole-word patterns (``\\bword\\b``) cannot create or destroy
+  one another's matches, so they are deleted in one scan by a single
+  alternation (see ``WordSetStep``).
 * A regex pattern whose matches all contain a known literal (``\\bword\\b``,
   ``https?://...``) only runs on texts containing that literal; consecutive
   such patterns form one ``aggregate`` step.
@@ -297,7 +300,43 @@ class NeedleRegexStep:
         )
 
 
-Step = LiteralStep | RegexStep | NeedleRegexStep
+def whole_word(pattern: str) -> str | None:
+    """The word of a pattern of the form ``\\bWORD\\b`` whose word is only letters,
+    ASCII digits and ``_``, else None."""
+    if not (pattern.startswith("\\b") and pattern.endswith("\\b")) or len(pattern) <= 4:
+        return None
+    word = pattern[2:-2]
+    for ch in word:
+        if ch.isascii():
+            if not (ch.isalnum() or ch == "_"):
+                return None
+        elif not (ch.isalpha() and ord(ch) < 0x2000):
+            return None
+    return word
+
+
+@dataclass(frozen=True)
+class WordSetStep:
+    """Consecutive ``\\bWORD\\b`` patterns, deleted in one pass.
+
+    A match of ``\\bWORD\\b`` (with WORD made of word characters) is a whole
+    run of word characters with non-word characters, or the text's ends, on
+    both sides.  Deleting it leaves those non-word neighbours side by side,
+    which changes no other run and no other boundary, so such deletions
+    neither create nor destroy matches of one another: applying the
+    patterns one after another deletes exactly the runs equal to any of the
+    words, which one alternation ``\\b(?:w1|w2|...)\\b`` deletes in a single
+    scan.
+    """
+
+    words: tuple[str, ...]
+
+    def apply(self, text: Column) -> Column:
+        alternation = "\\b(?:" + "|".join(dict.fromkeys(self.words)) + ")\\b"
+        return F.regexp_replace(text, F.lit(alternation), F.lit(""))
+
+
+Step = LiteralStep | RegexStep | NeedleRegexStep | WordSetStep
 
 
 def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[Step]:
@@ -305,6 +344,7 @@ def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[Step]:
     steps: list[Step] = []
     literals: list[str] = []
     needled: list[str] = []
+    words: list[str] = []
 
     def flush_literals():
         if literals:
@@ -316,21 +356,36 @@ def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[Step]:
             steps.append(NeedleRegexStep(tuple(needled)))
             needled.clear()
 
+    def flush_words():
+        if len(words) == 1:
+            needled.append(f"\\b{words[0]}\\b")
+        elif words:
+            flush_needled()
+            steps.append(WordSetStep(tuple(words)))
+        words.clear()
+
     for pattern in patterns:
         if pattern == "":
             continue
         literal = literal_text(pattern)
         if literal is not None:
+            flush_words()
             flush_needled()
             if literal:
                 literals.append(literal)
             continue
         flush_literals()
+        word = whole_word(pattern)
+        if word is not None:
+            words.append(word)
+            continue
+        flush_words()
         if required_literal(pattern) is not None:
             needled.append(pattern)
             continue
         flush_needled()
         steps.append(RegexStep(pattern))
+    flush_words()
     flush_literals()
     flush_needled()
     return steps
@@ -338,7 +393,7 @@ def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[Step]:
 
 def _reads_input_once(step: Step) -> bool:
     """Whether the step refers to its input once, inside generated code."""
-    if isinstance(step, RegexStep):
+    if isinstance(step, (RegexStep, WordSetStep)):
         return True
     if isinstance(step, LiteralStep):
         return len(step.literals) == 1 and not step.guarded

@@ -18,6 +18,7 @@ from lexicount.functions.patterns import (
     LiteralStep,
     NeedleRegexStep,
     RegexStep,
+    WordSetStep,
     plan_steps,
     required_literal,
 )
@@ -73,6 +74,9 @@ def _positioned_steps(patterns: list[str]):
     kept = [(i, p) for i, p in enumerate(patterns) if p != ""]
     cursor = 0
     for step in plan_steps([p for _, p in kept]):
+        if isinstance(step, WordSetStep):
+            # Each word is reported on its own; whole-word deletions do not interact.
+            step = NeedleRegexStep(tuple(p for _, p in kept[cursor : cursor + len(step.words)]))
         size = len(step.literals) if isinstance(step, LiteralStep) else (
             len(step.patterns) if isinstance(step, NeedleRegexStep) else 1
         )

@@ -9,11 +9,13 @@ from lexicount.functions.patterns import (
     LiteralStep,
     NeedleRegexStep,
     RegexStep,
+    WordSetStep,
     apply_stages,
     literal_text,
     plan_steps,
     required_literal,
 )
+from lexicount.operators.counting import count_words
 from lexicount.plans import pattern_reports, word_counts
 from lexicount.sources.patterns import (
     PatternFileError,
@@ -71,9 +73,10 @@ def test_required_literal_is_in_every_match(spark):
 
 
 def test_plan_steps_kinds():
-    steps = plan_steps(["", "ZX-1", "ZX-2", "\\bw\\b", "\\bv\\b", "[0-9]+", "a"])
-    assert [type(s) for s in steps] == [LiteralStep, NeedleRegexStep, RegexStep, LiteralStep]
+    steps = plan_steps(["", "ZX-1", "ZX-2", "\\bw\\b", "\\bv\\b", "\\bx-y\\b", "[0-9]+", "a", "\\bz\\b"])
+    assert [type(s) for s in steps] == [LiteralStep, WordSetStep, NeedleRegexStep, RegexStep, LiteralStep, NeedleRegexStep]
     assert steps[0].literals == ("ZX-1", "ZX-2")
+    assert steps[1].words == ("w", "v")
 
 
 def _brute_force(df, column, patterns):
@@ -91,6 +94,7 @@ PATTERN_LISTS = [
     [f"id{i:03d}x" for i in range(60)] + ["\\bid\\b", "[0-9]+", "d0"],
     ["\\bthe\\b", "\\ba\\b", "\\.", ",", "!", "é", "​", "\\p{M}"],
     [f"\\bw{i}\\b" for i in range(30)] + [f"w{i}" for i in range(30)],
+    ["\\bab\\b", "\\babc\\b", "\\bw1\\b", "\\bw2\\b", "\\bé\\b", "\\bγζψς\\b", "\\b_x\\b", "\\be\\b"],
 ]
 
 # Made-up lines exercising deletion joins, anchors, accents and combining marks.
@@ -100,6 +104,8 @@ LINES = [
     "a cat\tsat, on the mat! é é x​y",
     "w1 w2w3 w29 w30 ow1",
     "see https://ex.com/a?b=1 or mail a.b@c.org &amp; <i>x</i> #12 3.5,7",
+    "ab abc abcd w1w2 w1_w2 w1-w2 -w1- w2.w1 _x _x_ é e\u0301 e\u0301w1 w1\u0301 γζψς γζψςα ab-abc",
+    "w1 w1 w2\tw2 abc,ab;e e_ 2e e2",
     "",
     "o",
     None,
@@ -218,3 +224,16 @@ def test_hash_order_matches_a_real_java_hash_set(spark, sf001, names):
     while iterator.hasNext():
         in_java_order.append(iterator.next())
     assert pattern_reports.hash_set_order(ordered) == in_java_order
+
+
+@pytest.mark.parametrize("case_sensitive", [True, False])
+def test_default_skip_counts_equal_brute_force(spark, sf001, case_sensitive):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    patterns = load_patterns(spark.read.parquet(f"{sf001}/pattern_files.parquet"), word_counts.DEFAULT_SKIP_FILES)
+    got = {r.word: r.cnt for r in count_words(lines, "line", case_sensitive, patterns).collect()}
+    text = F.col("line") if case_sensitive else F.lower("line")
+    pieces = lines.select(F.explode(F.split(text, "\r\n|\r|\n", -1)).alias("line"))
+    stripped = _brute_force(pieces, "line", patterns)
+    tokens = stripped.select(F.explode(F.split("line", "[ \t\n\r\f]+")).alias("word")).where(F.col("word") != "")
+    want = {r.word: r["count"] for r in tokens.groupBy("word").count().collect()}
+    assert got == want
