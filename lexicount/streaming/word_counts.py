@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.functions.count_lines import line_word, parsed_count
+from lexicount.functions.count_lines import line_word, parsed_count, reject_reason
 from lexicount.operators.tokens import tokenize
 from lexicount.streaming.count_sink import read_latest_counts, start_count_stream
 
@@ -55,6 +55,29 @@ def stream_output_totals(outputs: DataFrame, table_root: str, checkpoint: str):
     return query
 
 
+def output_rejects(outputs: DataFrame) -> DataFrame:
+    """Streaming ``run_id, part_file, line_no, line, reason`` of malformed stored lines, each once."""
+    unique = outputs.dropDuplicates(["run_id", "part_file", "line_no"])
+    return unique.select("run_id", "part_file", "line_no", "line", reject_reason("line").alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def stream_output_rejects(outputs: DataFrame, quarantine_path: str, checkpoint: str):
+    """Append malformed lines to a Parquet quarantine table (exactly once) until caught up."""
+    query = (
+        output_rejects(outputs)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def merged_committed_totals(spark: SparkSession, table_root: str, job_runs: DataFrame) -> DataFrame:
     """``word, cnt`` over the streamed totals of runs whose final state is ``SUCCEEDED``."""
     totals = read_latest_counts(spark, table_root, ["run_id", "word"], types={"run_id": "long"})

@@ -96,3 +96,17 @@ def test_empty_stream_reads_empty(spark, scratch):
     stream = spark.readStream.schema("line string").parquet(source)
     stream_word_counts(stream, table, os.path.join(scratch, "checkpoint"))
     assert read_word_counts(spark, table).count() == 0
+
+
+def test_streamed_rejects_are_quarantined_once(spark, scratch):
+    from lexicount.streaming.word_counts import stream_output_rejects
+
+    rows = [(1, "part-r-00000", 1, "a\t1"), (1, "part-r-00000", 2, "b\t-2"), (1, "part-r-00000", 2, "b\t-2"),
+            (2, "part-r-00000", 1, "noTab")]
+    source = os.path.join(scratch, "outputs")
+    spark.createDataFrame(rows, "run_id long, part_file string, line_no long, line string").repartition(2).write.parquet(source)
+    stream = spark.readStream.schema("run_id long, part_file string, line_no long, line string").parquet(source)
+    quarantine = os.path.join(scratch, "quarantine")
+    stream_output_rejects(stream, quarantine, os.path.join(scratch, "ck"))
+    got = sorted((r.run_id, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert got == [(1, 2, "negative_count"), (2, 1, "no_tab")]
