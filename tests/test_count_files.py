@@ -110,3 +110,18 @@ def test_count_total_law(spark, sf001):
     counts = word_counts.word_count(spark, sf001)
     total = corpus_steps.total_words(spark, sf001, case_sensitive=True, skip_files=())
     assert counts.agg(F.sum("cnt")).collect()[0][0] == total.collect()[0].input_words
+
+
+def test_served_counts_replace_whole_configurations(spark, scratch):
+    from lexicount.plans.count_outputs import read_served_counts, upsert_served_counts
+
+    schema = "input_folder string, case_sensitive boolean, skip_files array<string>, word string, cnt long, run_id long"
+    table = os.path.join(scratch, "served")
+    first = spark.createDataFrame(
+        [("f1", True, [], "a", 1, 10), ("f1", True, [], "b", 2, 10), ("f2", False, ["x.txt"], "c", 3, 20)], schema
+    )
+    upsert_served_counts(first, table)
+    newer = spark.createDataFrame([("f1", True, [], "a", 5, 11)], schema)
+    upsert_served_counts(newer, table)
+    got = sorted((r.input_folder, r.word, r.cnt, r.run_id) for r in read_served_counts(spark, table).collect())
+    assert got == [("f1", "a", 5, 11), ("f2", "c", 3, 20)]
