@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lexicount.operators.counting import count_words
 from lexicount.sinks.count_files import read_counts, write_counts
 from lexicount.sources.patterns import collect_patterns, read_skip_patterns
+from lexicount.sources.tables import spread
 from lexicount.sources.text_files import path_exists, read_lines
 
 
@@ -57,7 +58,7 @@ def word_count_job(
     patterns = collect_patterns(read_skip_patterns(spark, list(skip_files)))
     observed = Observation("input")
     lines = read_lines(spark, input_folder).observe(observed, F.count(F.lit(1)).alias("input_lines"))
-    counts = count_words(lines, "line", case_sensitive, patterns)
+    counts = count_words(spread(lines), "line", case_sensitive, patterns)
     write_counts(counts, output_folder, num_partitions, by_range=True)
     written = read_counts(spark, output_folder).agg(
         F.coalesce(F.sum("cnt"), F.lit(0)).alias("input_words"), F.count(F.lit(1)).alias("output_words")
