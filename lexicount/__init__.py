@@ -1,11 +1,45 @@
 """Word counting over large text collections on Apache Spark.
 
-The most used entry points:
-
-* ``lexicount.operators.counting.count_words`` — counts of a text column;
-* ``lexicount.plans.job.word_count_job`` — a folder of text files in, sorted
-  ``word<TAB>count`` part files out;
-* ``lexicount.sources.text_files.read_lines`` and
-  ``lexicount.sources.patterns.read_skip_patterns`` — the file readers;
-* ``lexicount.sinks.count_files.write_counts`` — the count file writer.
+The building blocks of a counting run, in the order a run applies them::
+
+    read_lines          text files -> one row per line
+    read_skip_patterns  pattern files -> ordered distinct patterns
+    split_lines         a text column -> one row per line piece
+    fold_case           lowercase a text column
+    strip_patterns      delete pattern matches, in order
+    tokenize            one row per word
+    word_pairs          (word, 1) per occurrence
+    sum_counts          partial counts -> one total per word
+    total_words         the token total
+    sort_counts         words placed in partitions, each ordered by word
+    write_counts        sorted word<TAB>count part files
+
+``count_words`` runs split/fold/strip/tokenize/sum on any text column, and
+``word_count_job`` is the whole folder-to-files run.
 """
+
+from lexicount.operators.counting import count_words, sum_counts, total_words
+from lexicount.operators.lines import fold_case, split_lines, strip_patterns
+from lexicount.operators.sorting import sort_counts
+from lexicount.operators.tokens import tokenize, word_pairs
+from lexicount.plans.job import word_count_job
+from lexicount.sinks.count_files import read_counts, write_counts
+from lexicount.sources.patterns import read_skip_patterns
+from lexicount.sources.text_files import read_lines
+
+__all__ = [
+    "count_words",
+    "fold_case",
+    "read_counts",
+    "read_lines",
+    "read_skip_patterns",
+    "sort_counts",
+    "split_lines",
+    "strip_patterns",
+    "sum_counts",
+    "tokenize",
+    "total_words",
+    "word_count_job",
+    "word_pairs",
+    "write_counts",
+]
