@@ -22,7 +22,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 HLL_LG_K = 14
 
 
@@ -39,11 +38,13 @@ def approx_distinct_words(tokens: DataFrame, lg_k: int = HLL_LG_K, word_col: str
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, word_col: str = "word") -> DataFrame:
     """Words holding at least ``phi`` of all tokens, with their counts.
 
-    Returns ``word, est_cnt``.  The frequent-items sketch tracks far more
-    items than there can be heavy hitters (at most ``1/phi``), so every word
-    above the threshold is among its candidates; the candidates' counts are
-    then taken exactly, broadcasting the candidate list, whose size is
-    bounded by ``2/phi`` whatever the data size.
+    Returns ``word, est_cnt``.  The frequent-items sketch tracks ``64 * 2/phi``
+    items, so its count error (a few tokens in every ``64 * 2/phi``) is far
+    below ``phi`` of all tokens; fewer than ``2/phi`` words can then reach an
+    estimate near the threshold, and the sketch's top ``2/phi`` words hold
+    every word above it.  The candidates' counts are taken exactly in a
+    second pass, broadcasting the candidate list, whose size is bounded by
+    ``2/phi`` whatever the data size.
     """
     k = int(math.ceil(2.0 / phi))
     tracked = max(64 * k, 10000)
