@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from lexicount.sources.text_files import path_exists
 
+# Rows are buffered and written in blocks of about this many characters.
+_FLUSH_CHARS = 1 << 20
+
 
 class EpochFileWriter:
     """``ForeachWriter`` storing each epoch's updated rows as tab-separated files."""
@@ -41,15 +44,28 @@ class EpochFileWriter:
         self.tmp = f"{self.dir}/.part-{partition_id:05d}-{uuid.uuid4().hex}.tmp"
         self.fs.create_dir(self.dir, recursive=True)
         self.out = self.fs.open_output_stream(self.tmp)
+        self.pending: list[str] = []
+        self.pending_chars = 0
         return True
 
+    def _flush(self) -> None:
+        if self.pending:
+            self.out.write("".join(self.pending).encode("utf-8"))
+            self.pending, self.pending_chars = [], 0
+
     def process(self, row) -> None:
         values = ["" if row[c] is None else str(row[c]) for c in self.columns]
-        self.out.write(("\t".join(values) + "\n").encode("utf-8"))
+        line = "\t".join(values) + "\n"
+        self.pending.append(line)
+        self.pending_chars += len(line)
+        if self.pending_chars >= _FLUSH_CHARS:
+            self._flush()
 
     def close(self, error) -> None:
         from pyarrow import fs
 
+        if error is None:
+            self._flush()
         self.out.close()
         committed = self.fs.get_file_info(self.name).type != fs.FileType.NotFound
         if error is None and not committed:
