@@ -12,7 +12,7 @@ into the current version (new words inserted, existing words increased),
 writes the result as a new version, and then appends the ledger rows that
 make it current.  A run that stops before the ledger commit leaves an
 unreferenced version folder and changes nothing; running the update again
-takes the same files once.
+takes the same files once.  Updates of one table must run one at a time.
 """
 
 from __future__ import annotations
