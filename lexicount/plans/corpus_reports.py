@@ -76,6 +76,30 @@ def word_count_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sum_counts(per_file.join(listing, "file_id"), by=["folder"])
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def utc_day(ts: F.Column) -> F.Column:
+    """The UTC midnight starting the day of ``ts``, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / DAY_MICROS) * DAY_MICROS)
+
+
+def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain counts per UTC day of file write time (``modified_at``): ``day, word, cnt``.
+
+    Covers every visible listed file, late or not; the batch view of the
+    daily counts that the late-file stream keeps.  Words are counted per
+    file first, so the join with the listing carries one row per (file, word).
+    """
+    listing = (
+        read_table(spark, tables_dir, "corpus_files")
+        .where(visible())
+        .select("file_id", utc_day(F.col("modified_at")).alias("day"))
+    )
+    per_file = count_words(corpus_lines(spark, tables_dir), "line", by=["file_id"])
+    return sum_counts(per_file.join(listing, "file_id"), by=["day"])
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKIP_FILES) -> DataFrame:
     """Exact distinct words and token totals of the four modes.
 
@@ -222,3 +246,13 @@ WITH tokens AS (
 )
 SELECT folder, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY folder, word
 """
+
+# Plain counts per UTC day of write time of visible listed files, in DuckDB SQL.
+WORD_COUNT_BY_DAY_SQL = r"""
+WITH tokens AS (
+  SELECT date_trunc('day', f.modified_at) AS day, unnest(regexp_extract_all(t.line, '[^ \t\n\r\f]+')) AS word
+  FROM text_lines t JOIN corpus_files f ON f.file_id = t.file_id
+  WHERE NOT (f.name LIKE '\_%' ESCAPE '\' OR f.name LIKE '.%')
+)
+SELECT day, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY day, word
+"""
