@@ -17,6 +17,8 @@ file-system URI that pyarrow supports.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,20 +77,47 @@ class EpochFileWriter:
             self.fs.delete_file(self.tmp)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streams inside this block with ``partitions`` state partitions.
+
+    A stream copies the session's settings when it starts and keeps the
+    number of state partitions of its first run for good, so the setting is
+    only changed while the stream starts.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_count_stream(
-    counts: DataFrame, root: str, checkpoint: str, columns: list[str], available_now: bool = True
+    counts: DataFrame,
+    root: str,
+    checkpoint: str,
+    columns: list[str],
+    available_now: bool = True,
+    partitions: int | None = None,
 ):
     """Start writing a streaming aggregation's updates to ``root``.
 
     ``columns`` lists the key columns followed by the count column.  With
     ``available_now`` the query processes everything present and stops.
+    ``partitions`` sets the number of state partitions of a new stream
+    (default: ``spark.sql.shuffle.partitions``).
     """
     writer = counts.writeStream.outputMode("update").foreach(EpochFileWriter(root, columns)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(counts.sparkSession, partitions):
+        return writer.start()
 
 
 def read_latest_counts(spark: SparkSession, root: str, keys: list[str], count: str = "cnt", types=None) -> DataFrame:

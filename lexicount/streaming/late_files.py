@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lexicount.operators.tokens import tokenize
-from lexicount.streaming.count_sink import read_latest_counts, start_count_stream
+from lexicount.streaming.count_sink import read_latest_counts, start_count_stream, state_partitions
 
 DAY_US = 86_400_000_000
 DECISION_SCHEMA = "file_id long, window_start_us long, late boolean, watermark_us long"
@@ -73,17 +73,24 @@ def late_file_decisions(listing: DataFrame, lateness_hours: int = 48) -> DataFra
     )
 
 
-def stream_decisions(listing: DataFrame, decisions_path: str, checkpoint: str, lateness_hours: int = 48):
+def stream_decisions(
+    listing: DataFrame,
+    decisions_path: str,
+    checkpoint: str,
+    lateness_hours: int = 48,
+    partitions: int | None = None,
+):
     """Write late-file decisions to a Parquet table (exactly once) until caught up."""
-    query = (
+    writer = (
         late_file_decisions(listing, lateness_hours)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", decisions_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(listing.sparkSession, partitions):
+        query = writer.start()
     query.awaitTermination()
     return query
 
@@ -104,9 +111,15 @@ def daily_word_counts(decisions: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_counts(decisions: DataFrame, lines: DataFrame, table_root: str, checkpoint: str):
+def stream_daily_counts(
+    decisions: DataFrame, lines: DataFrame, table_root: str, checkpoint: str, partitions: int | None = None
+):
     query = start_count_stream(
-        daily_word_counts(decisions, lines), table_root, checkpoint, ["window_start_us", "word", "cnt"]
+        daily_word_counts(decisions, lines),
+        table_root,
+        checkpoint,
+        ["window_start_us", "word", "cnt"],
+        partitions=partitions,
     )
     query.awaitTermination()
     return query

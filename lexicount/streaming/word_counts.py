@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexicount.functions.count_lines import line_word, parsed_count, reject_reason
 from lexicount.operators.tokens import tokenize
-from lexicount.streaming.count_sink import read_latest_counts, start_count_stream
+from lexicount.streaming.count_sink import read_latest_counts, start_count_stream, state_partitions
 
 
 def running_word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -23,9 +23,13 @@ def running_word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     return tokenize(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def stream_word_counts(lines: DataFrame, table_root: str, checkpoint: str, column: str = "line"):
+def stream_word_counts(
+    lines: DataFrame, table_root: str, checkpoint: str, column: str = "line", partitions: int | None = None
+):
     """Run ``running_word_counts`` over a streaming frame into ``table_root`` until caught up."""
-    query = start_count_stream(running_word_counts(lines, column), table_root, checkpoint, ["word", "cnt"])
+    query = start_count_stream(
+        running_word_counts(lines, column), table_root, checkpoint, ["word", "cnt"], partitions=partitions
+    )
     query.awaitTermination()
     return query
 
@@ -49,8 +53,10 @@ def running_output_totals(outputs: DataFrame) -> DataFrame:
     return pairs.groupBy("run_id", "word").agg(F.sum("cnt").alias("cnt"))
 
 
-def stream_output_totals(outputs: DataFrame, table_root: str, checkpoint: str):
-    query = start_count_stream(running_output_totals(outputs), table_root, checkpoint, ["run_id", "word", "cnt"])
+def stream_output_totals(outputs: DataFrame, table_root: str, checkpoint: str, partitions: int | None = None):
+    query = start_count_stream(
+        running_output_totals(outputs), table_root, checkpoint, ["run_id", "word", "cnt"], partitions=partitions
+    )
     query.awaitTermination()
     return query
 
@@ -63,17 +69,20 @@ def output_rejects(outputs: DataFrame) -> DataFrame:
     )
 
 
-def stream_output_rejects(outputs: DataFrame, quarantine_path: str, checkpoint: str):
+def stream_output_rejects(
+    outputs: DataFrame, quarantine_path: str, checkpoint: str, partitions: int | None = None
+):
     """Append malformed lines to a Parquet quarantine table (exactly once) until caught up."""
-    query = (
+    writer = (
         output_rejects(outputs)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(outputs.sparkSession, partitions):
+        query = writer.start()
     query.awaitTermination()
     return query
 
