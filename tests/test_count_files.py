@@ -11,6 +11,7 @@ from lexicount.operators.counting import sum_counts
 from lexicount.operators.sorting import sort_counts
 from lexicount.sinks.count_files import read_counts, write_counts
 
+# Stored count lines, well formed and malformed, made up for the test.
 LINES = [
     ("a\t1", None, 1),
     ("a\t007", None, 7),

@@ -9,6 +9,7 @@ from lexicount.operators.counting import count_words
 from lexicount.streaming.late_files import read_daily_counts, stream_daily_counts, stream_decisions
 from lexicount.streaming.word_counts import read_word_counts, stream_word_counts
 
+# Lines made up for the test, with a null, an empty line and odd separators.
 LINES = [
     "red fish blue fish",
     "a\tb\r\nc",
