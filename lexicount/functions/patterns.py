@@ -357,9 +357,7 @@ def plan_steps(patterns: list[str] | tuple[str, ...]) -> list[Step]:
             needled.clear()
 
     def flush_words():
-        if len(words) == 1:
-            needled.append(f"\\b{words[0]}\\b")
-        elif words:
+        if words:
             flush_needled()
             steps.append(WordSetStep(tuple(words)))
         words.clear()

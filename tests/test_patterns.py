@@ -74,7 +74,7 @@ def test_required_literal_is_in_every_match(spark):
 
 def test_plan_steps_kinds():
     steps = plan_steps(["", "ZX-1", "ZX-2", "\\bw\\b", "\\bv\\b", "\\bx-y\\b", "[0-9]+", "a", "\\bz\\b"])
-    assert [type(s) for s in steps] == [LiteralStep, WordSetStep, NeedleRegexStep, RegexStep, LiteralStep, NeedleRegexStep]
+    assert [type(s) for s in steps] == [LiteralStep, WordSetStep, NeedleRegexStep, RegexStep, LiteralStep, WordSetStep]
     assert steps[0].literals == ("ZX-1", "ZX-2")
     assert steps[1].words == ("w", "v")
 
