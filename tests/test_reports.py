@@ -58,3 +58,9 @@ def test_approximate_bounds(spark, sf01):
     assert set(freq) == set(exact)
     assert all(freq[w] >= c for w, c in exact.items())
     assert sum(freq[w] <= c + 0.0001 * n for w, c in exact.items()) >= 0.99 * len(exact)
+
+
+def test_days_and_folders_cover_the_same_lines(spark, sf01):
+    by_day = corpus_reports.word_count_by_day(spark, sf01).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    by_folder = corpus_reports.word_count_by_folder(spark, sf01).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    assert _counts(by_day) == _counts(by_folder)
