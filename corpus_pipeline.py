@@ -32,7 +32,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents made of benchmark items to a twentieth or more, and cut smaller passages from the others."""
     clean = decontaminate(docs, "text", benchmark_items(spark, tables_dir))
-    return clean.withColumn("n_chars", F.least("n_chars", F.length("text").cast("long")))  # a cut text is shorter
+    length = F.length("text").cast("long")
+    return clean.withColumn("n_chars", F.when(F.col("n_chars") > length, length).otherwise(F.col("n_chars")))  # a cut text is shorter
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
