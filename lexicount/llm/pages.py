@@ -95,34 +95,41 @@ def _named_parts(attributes: str) -> list[str]:
     return ["." + w for m in _NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())] if attributes else []
 
 
-_SLOTS: dict[str, int] = {}
+class _Slots(dict):
+    """The slot of each part of a path or each word, remembered up to a bound."""
 
+    def __init__(self, first: int, slots: int):
+        super().__init__()
+        self.first, self.slots = first, slots
 
-def _slot(word: str, slots: int) -> int:
-    key = word if slots == WORD_SLOTS else "<" + word
-    if key not in _SLOTS:
-        if len(_SLOTS) > 200_000:
-            _SLOTS.clear()
-        _SLOTS[key] = zlib.crc32(key.encode()) % slots
-    return _SLOTS[key]
+    def __missing__(self, word: str) -> int:
+        if len(self) > 100_000:
+            self.clear()
+        slot = self[word] = self.first + zlib.crc32(word.encode()) % self.slots
+        return slot
+
+
+_PATH, _WORD = _Slots(0, PATH_SLOTS), _Slots(PATH_SLOTS, WORD_SLOTS)
 
 
 def block_vectors(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
-    """A row for each block: its tag path, its hashed words, its length and how often its path comes on the page."""
+    """A row for each block: its tag path, its first words, its length and how it ends."""
     x = np.zeros((len(blocks), WIDTH), np.float32)
-    for row, (path, text) in zip(x, blocks):
-        for part in path:
-            row[_slot(part, PATH_SLOTS)] = 1
-        words = text.lower().split()
-        for word in words[:30]:
-            row[PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1
-        row[PATH_SLOTS : PATH_SLOTS + WORD_SLOTS] /= max(1, min(len(words), 30)) ** 0.5
-        row[-OTHER:] = np.log1p(len(words)) / 4, text[-1] in ".!?…:\"”", len(words) < 4, 1
+    rows, columns, values = [], [], []
+    for i, (path, text) in enumerate(blocks):
+        spaces = text.count(" ")
+        words = text[:200].lower().split(" ")[:12]
+        columns += map(_PATH.__getitem__, path)
+        columns += map(_WORD.__getitem__, words)
+        values += [1.0] * len(path) + [len(words) ** -0.5] * len(words)
+        rows += [i] * (len(path) + len(words))
+        x[i, -OTHER:] = np.log1p(spaces + 1) / 4, text[-1] in ".!?…:\"”", spaces < 3, 1
+    np.maximum.at(x, (rows, columns), values)
     return x
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 class BlockLabeller:

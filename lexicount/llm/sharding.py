@@ -76,7 +76,7 @@ def shard_by_size(df: DataFrame, key: str, size: Column, shards: int) -> DataFra
     total = slim.agg(F.sum("size")).first()[0] or 0
     bounds = splitters(slim, shards * RANGES_PER_SHARD)
     limit = max(1, 2 * total // (shards * RANGES_PER_SHARD))
-    full = dict(slim.groupBy(_range_of(F.col("key"), bounds)).agg(F.sum("size")).collect())  # one row a range
+    full = dict(slim.withColumn("range", _range_of(F.col("key"), bounds)).groupBy("range").agg(F.sum("size")).collect())  # one row a range
     cut = [max(1, -(-full.get(r, 0) // limit)) for r in range(len(bounds) + 1)]
     begin = [0, *accumulate(cut)]  # pieces before each range
 

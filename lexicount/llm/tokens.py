@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,45 +30,94 @@ FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000", "compression": "zstd",
 }
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words whose ids a Python process remembers: this many new ones, and as many from before that are still in use.
+REMEMBERED = 300_000
 #: A space that starts the next word; a text can be cut there without changing its tokens.
 _CUT = re.compile(r" (?=\S)")
+#: Marks that make one piece of their own after a word; the apostrophe may start a word's ending instead.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: The characters by which byte-level tokenizers spell bytes: themselves where printable, else those from U+0100 on in order.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SPELLED = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTED))}
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the ids of frequent pieces.
+class WordEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
 
     Such a tokenizer never joins a word with the one before it: the space
-    between two words opens a new token. Texts are cut at those spaces, and
-    only pieces not seen before are encoded.
+    between two words opens a new piece, and so does a mark after letters.
+    Texts are cut at the spaces, and only new words are encoded.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
+        if not isinstance(self.tokenizer.pre_tokenizer, ByteLevel) or self.tokenizer.normalizer is not None:
+            raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
-        """Little-endian 32-bit ids of each text with ``end`` appended."""
-        last = np.uint32(end).tobytes()
+        #: Ids of each word with the space before it; None if the space belongs to a longer run of white space.
+        self.known: dict[str, bytes | None] = {}
+        self.before: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit numbers."""
+        first, *rest = text.split(" ")
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [self._pieces(t) for t in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(code.ids, np.uint32).tobytes()
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, pieces)) + last for pieces in cut]
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        for word in set(rest).difference(known):
+            known[word] = before[word] if word in before else self._spaced(word)
+        try:
+            return (self._whole(first) if first else b"") + b"".join(map(known.__getitem__, rest))
+        except TypeError:  # white space after a space
+            return b"".join(map(self._whole, self._pieces(text)))
+
+    def _spaced(self, word: str) -> bytes | None:
+        if not word or word[0].isspace():
+            return None
+        above, line_end, below = word.partition("\n")
+        ids = self._word(" ", above)
+        if ids and line_end:
+            rest = self._word("", below)
+            ids = rest and ids + self._marks(line_end) + rest
+        return ids or self._whole(" " + word)
+
+    def _word(self, space: str, word: str) -> bytes | None:
+        """Ids of letters and the marks after them; None for anything else."""
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return None
+        known = (self.known.get(letters) or self.before.get(letters)) if space and letters != word else None
+        return (known or self._piece(space + letters)) + (self._marks(word[len(letters) :]) if letters != word else b"")
+
+    def _marks(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            if len(self.marks) > 10_000:
+                self.marks.clear()
+            self.marks[marks] = self._piece(marks)
+        return self.marks[marks]
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a text that the tokenizer would not cut before merging."""
+        if piece.isascii():
+            spelled = piece.replace(" ", "\u0120").replace("\n", "\u010a")
+        else:
+            spelled = piece.encode().decode("latin-1").translate(_SPELLED)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if not text:
-            return []
         first, *rest = _CUT.split(text)
-        return [first, *[" " + p for p in rest]] if first else [" " + p for p in rest]
+        return ([first] if first else []) + [" " + p for p in rest]
+
+
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def write_token_files(df: DataFrame, key: str, text: str, definition: str, path: str, end: int = 0) -> None:
@@ -80,17 +130,14 @@ def write_token_files(df: DataFrame, key: str, text: str, definition: str, path:
     """
     ordered = df.select(named(key).alias("key"), named(text).alias("text"), F.xxhash64(named(text)).alias("tie")).repartitionByRange("key", "tie").sortWithinPartitions("key", "tie")
     shared = df.sparkSession.sparkContext.broadcast(definition)
-    encoders: list[PieceEncoder] = []
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        if not encoders:
+        if shared.value not in _ENCODERS:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoders.append(PieceEncoder(shared.value))
-        ids, sizes = [], []
-        for at in range(0, len(texts), 500):
-            coded = encoders[0].encode([t or "" for t in texts.slice(at, 500).to_pylist()], end)
-            sizes += [len(c) // 4 for c in coded]
-            ids.append(b"".join(coded))
+            _ENCODERS[shared.value] = WordEncoder(shared.value)
+        encoder, last = _ENCODERS[shared.value], array("I", [end]).tobytes()
+        ids = [encoder.encode(t or "") + last for t in texts.to_pylist()]
+        sizes = [len(i) // 4 for i in ids]
         values = pa.Array.from_buffers(pa.int32(), sum(sizes), [None, pa.py_buffer(b"".join(ids))])
         return [pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))).astype(np.int32)), values)]
 
