@@ -82,12 +82,6 @@ def drop_final_terminator(pieces: Column) -> Column:
     ).otherwise(pieces)
 
 
-def strip_leading_bom(text: Column | str) -> Column:
-    """Remove one leading U+FEFF byte-order mark."""
-    col = as_column(text)
-    return F.when(col.startswith("\ufeff"), F.substring(col, 2, 1 << 30)).otherwise(col)
-
-
 def literal_array(values: list, element_type: str = "string") -> Column:
     """A constant array column holding ``values``.
 

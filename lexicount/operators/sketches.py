@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
+#: Items that Spark lets a frequent-items sketch track.
+MOST_TRACKED = 1_000_000
 
 
 def approx_distinct(column: F.Column | str, lg_k: int = HLL_LG_K) -> F.Column:
@@ -38,16 +40,18 @@ def approx_distinct_words(tokens: DataFrame, lg_k: int = HLL_LG_K, word_col: str
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, word_col: str = "word") -> DataFrame:
     """Words holding at least ``phi`` of all tokens, with their counts.
 
-    Returns ``word, est_cnt``.  The frequent-items sketch tracks ``64 * 2/phi``
-    items, so its count error (a few tokens in every ``64 * 2/phi``) is far
-    below ``phi`` of all tokens; fewer than ``2/phi`` words can then reach an
+    Returns ``word, est_cnt``.  ``phi`` is 0.000016 or more.  The frequent-items
+    sketch tracks ``8 * 2/phi`` items, so its count error (a few tokens in
+    every ``8 * 2/phi``) stays below ``phi`` of all tokens; fewer than ``2/phi`` words can then reach an
     estimate near the threshold, and the sketch's top ``2/phi`` words hold
     every word above it.  The candidates' counts are taken exactly in a
     second pass, broadcasting the candidate list, whose size is bounded by
     ``2/phi`` whatever the data size.
     """
     k = int(math.ceil(2.0 / phi))
-    tracked = max(64 * k, 10000)
+    if 8 * k > MOST_TRACKED:
+        raise ValueError(f"phi must be at least {16 / MOST_TRACKED}")
+    tracked = min(max(64 * k, 10000), MOST_TRACKED)
     summary = tokens.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k({word_col}, {k}, {tracked})").alias("top"),
@@ -85,14 +89,10 @@ def count_min_estimates(
     """
     width = 1 << math.ceil(math.log2(math.e / epsilon))
     depth = math.ceil(math.log(1.0 / delta))
-    words = tokens.select(F.col(word_col).alias("word"))
-    sketch = (
-        words.select(F.explode(count_min_cells(F.col("word"), depth, width)).alias("cell"))
-        .groupBy("cell")
-        .agg(F.count(F.lit(1)).alias("counter"))
-    )
-    vocabulary = words.distinct()
-    probes = vocabulary.select("word", F.explode(count_min_cells(F.col("word"), depth, width)).alias("cell"))
+    # Each word is counted once and its count added to its cells.
+    words = tokens.groupBy(F.col(word_col).alias("word")).agg(F.count(F.lit(1)).alias("seen"))
+    probes = words.select("word", "seen", F.explode(count_min_cells(F.col("word"), depth, width)).alias("cell"))
+    sketch = probes.groupBy("cell").agg(F.sum("seen").alias("counter"))
     return (
         probes.join(F.broadcast(sketch), "cell")
         .groupBy("word")

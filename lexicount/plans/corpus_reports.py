@@ -171,7 +171,7 @@ def corpus_offenders(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
         "repeated_rows": repeated,
         "null_lines": lines.where(F.col("line").isNull()),
         "hidden_rows": lines.join(hidden_ids, "file_id", "left_semi"),
-        "empty_files": files.where(visible()).join(lines.select("file_id"), "file_id", "left_anti"),
+        "empty_files": files.where(visible()).join(lines.select("file_id").distinct(), "file_id", "left_anti"),
         "late_files": files.where(late),
         "skewed_files": files.where(F.col("landed_at") < F.col("modified_at")),
     }

@@ -15,15 +15,14 @@ FIRST_CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 SECOND_CUTOFF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def lines_landed(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
-    """``file_id, line`` of listed files with ``start <= landed_at < end`` (no bound if None)."""
+def files_landed(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+    """``file_id`` of listed files with ``start <= landed_at < end`` (no bound if None)."""
     files = read_table(spark, tables_dir, "corpus_files")
     if start is not None:
         files = files.where(F.col("landed_at") >= F.lit(start))
     if end is not None:
         files = files.where(F.col("landed_at") < F.lit(end))
-    lines = spread(read_table(spark, tables_dir, "text_lines"), "file_id", "byte_offset")
-    return lines.join(files.select("file_id"), "file_id", "left_semi").select("file_id", "line")
+    return files.select("file_id")
 
 
 def incremental_word_count(
@@ -36,8 +35,10 @@ def incremental_word_count(
     """Build the table from files landed before the first cutoff, then upsert the
     files landed up to the second; return the table's ``word, cnt`` rows."""
     root = table_root or fresh_path(spark, "word-count-table")
-    upsert_file_counts(spark, root, lines_landed(spark, tables_dir, None, first_cutoff))
-    upsert_file_counts(spark, root, lines_landed(spark, tables_dir, first_cutoff, second_cutoff))
+    lines = spread(read_table(spark, tables_dir, "text_lines"), "file_id", "byte_offset").select("file_id", "line")
+    for start, end in ((None, first_cutoff), (first_cutoff, second_cutoff)):
+        files = files_landed(spark, tables_dir, start, end)
+        upsert_file_counts(spark, root, lines.join(files, "file_id", "left_semi"), files=files)
     return read_count_table(spark, root)
 
 

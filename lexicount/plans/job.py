@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators.counting import count_words
@@ -76,8 +76,3 @@ def _observed_lines(observed: Observation, spark: SparkSession, input_folder: st
         return int(observed.get.get("input_lines", 0))
     except Exception:
         return read_lines(spark, input_folder).count()
-
-
-def job_counts(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The ``word, cnt`` rows a run wrote."""
-    return read_counts(spark, output_folder)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.functions.count_lines import wrap_int32
 from lexicount.functions.patterns import (
     LiteralStep,
     NeedleRegexStep,
@@ -169,37 +170,22 @@ def pattern_deletions(
 def hash_set_order(ordered: DataFrame) -> list[str]:
     """The patterns in the iteration order of a ``java.util.HashSet`` filled in list order.
 
-    A ``HashSet`` keeps entries in a power-of-two table (16 slots, doubled
-    whenever it is more than three quarters full); an entry sits in slot
-    ``(h ^ (h >>> 16)) & (slots - 1)`` where ``h`` is ``String.hashCode``,
-    and a slot lists its entries in insertion order.  Iteration walks slots
-    in index order.  The hash is computed by the JVM itself.  This assumes no
-    slot grows to eight entries, where the table would switch that slot to a
-    tree.
+    The set is a real one, filled in the driver's JVM with the short list of
+    distinct patterns.
     """
-    hashed = ordered.select(
-        "position",
-        "pattern",
-        F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), F.col("pattern")).cast("int").alias("h"),
-    ).collect()
-    slots = 16
-    while len(hashed) > slots * 3 // 4:
-        slots *= 2
-
-    def slot(h: int) -> int:
-        unsigned = h & 0xFFFFFFFF
-        return (unsigned ^ (unsigned >> 16)) & (slots - 1)
-
-    hashed.sort(key=lambda r: (slot(r["h"]), r["position"]))
-    return [r["pattern"] for r in hashed]
+    patterns = ordered.sparkSession.sparkContext._jvm.java.util.HashSet()
+    for row in ordered.orderBy("position").collect():
+        patterns.add(row["pattern"])
+    return list(patterns.toArray())
 
 
 def word_count_skip_hash_order(
     spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKIP_FILES
 ) -> DataFrame:
-    """Skip-mode counts with the patterns in ``HashSet`` iteration order."""
+    """Skip-mode counts with the patterns in ``HashSet`` iteration order, summed in 32 bits."""
     files = read_table(spark, tables_dir, "pattern_files")
     ordered = patterns_from_table(files, skip_files)
     collect_patterns(ordered)
     patterns = hash_set_order(ordered)
-    return count_words(corpus_lines(spark, tables_dir), "line", True, patterns)
+    counts = count_words(corpus_lines(spark, tables_dir), "line", True, patterns)
+    return counts.select("word", wrap_int32("cnt").cast("long").alias("cnt"))

@@ -52,26 +52,30 @@ def read_count_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert_file_counts(spark: SparkSession, root: str, lines: DataFrame, column: str = "line") -> int:
+def upsert_file_counts(
+    spark: SparkSession, root: str, lines: DataFrame, column: str = "line", files: DataFrame | None = None
+) -> int:
     """Add the plain word counts of ``lines`` (with ``file_id``) from files not yet taken.
 
-    Returns the number of files this update took (0 leaves the table as it is).
+    ``files`` names the landed files (``file_id``), those without lines too;
+    by default the files that have lines. Returns the number of files this
+    update took (0 leaves the table as it is).
     """
     version, path = current_version(spark, root)
     taken = read_ledger(spark, root).select("file_id")
+    landed = (lines if files is None else files).select("file_id").distinct().join(taken, "file_id", "left_anti")
+    took = landed.count()
+    if not took:
+        return 0
     fresh = lines.join(taken, "file_id", "left_anti")
-    files = fresh.select("file_id").distinct()
     new_version = version + 1
     new_path = f"{root}/versions/{new_version}-{uuid.uuid4().hex}"
     current = spark.read.parquet(path) if path else spark.createDataFrame([], COUNT_SCHEMA)
     added = count_words(fresh, column)
     sum_counts(current.unionByName(added)).write.mode("errorifexists").parquet(new_path)
-    ledger_rows = files.select(
+    ledger_rows = landed.select(
         "file_id", F.lit(new_version).cast("long").alias("version"), F.lit(new_path).alias("version_path")
     )
-    staged = f"{root}/pending/{new_version}-{uuid.uuid4().hex}"
-    ledger_rows.write.parquet(staged)
-    took = spark.read.parquet(staged).count()
-    if took:
-        spark.read.parquet(staged).write.mode("append").parquet(f"{root}/ledger")
+    # One file, so that the whole update becomes current at once; it holds a short row for each new file.
+    ledger_rows.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
     return took

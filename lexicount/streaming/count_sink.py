@@ -1,81 +1,22 @@
-"""A transactional file sink for running counts.
+"""A table of partial counts that a stream appends to.
 
-Streaming aggregations in update mode emit, after each micro-batch, the new
-totals of the keys that batch changed.  This sink stores them as
-``key<TAB>...<TAB>count`` text files named by batch (epoch) and partition:
-
-``<root>/epoch=<E>/part-<P>.tsv``
-
-Each file is written under a temporary name and renamed when its task
-succeeds.  A replayed epoch (after a restart) or a second attempt of a task
-produces the same rows, so once a file is in place later copies are
-dropped instead of adding a second copy.  The current count of a key is
-the one from its highest epoch.  It runs in the executors' Python workers
-and reaches storage through ``pyarrow.fs``, so the root may be any
-file-system URI that pyarrow supports.
+Every micro-batch is counted within its tasks, and the partial counts are
+appended by Spark's own Parquet sink, which commits each batch exactly once.
+The current count of a key is the sum of its partial counts, taken on read.
+A stream thus keeps no state for its words, whatever their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from lexicount.operators.counting import sum_counts
 from lexicount.sources.text_files import path_exists
 
-# Rows are buffered and written in blocks of about this many characters.
-_FLUSH_CHARS = 1 << 20
-
-
-class EpochFileWriter:
-    """``ForeachWriter`` storing each epoch's updated rows as tab-separated files."""
-
-    def __init__(self, root: str, columns: list[str]):
-        self.root = root.rstrip("/")
-        self.columns = columns
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        import uuid
-
-        from pyarrow import fs
-
-        self.fs, base = fs.FileSystem.from_uri(self.root)
-        self.dir = f"{base}/epoch={epoch_id}"
-        self.name = f"{self.dir}/part-{partition_id:05d}.tsv"
-        self.tmp = f"{self.dir}/.part-{partition_id:05d}-{uuid.uuid4().hex}.tmp"
-        self.fs.create_dir(self.dir, recursive=True)
-        self.out = self.fs.open_output_stream(self.tmp)
-        self.pending: list[str] = []
-        self.pending_chars = 0
-        return True
-
-    def _flush(self) -> None:
-        if self.pending:
-            self.out.write("".join(self.pending).encode("utf-8"))
-            self.pending, self.pending_chars = [], 0
-
-    def process(self, row) -> None:
-        values = ["" if row[c] is None else str(row[c]) for c in self.columns]
-        line = "\t".join(values) + "\n"
-        self.pending.append(line)
-        self.pending_chars += len(line)
-        if self.pending_chars >= _FLUSH_CHARS:
-            self._flush()
-
-    def close(self, error) -> None:
-        from pyarrow import fs
-
-        if error is None:
-            self._flush()
-        self.out.close()
-        committed = self.fs.get_file_info(self.name).type != fs.FileType.NotFound
-        if error is None and not committed:
-            self.fs.move(self.tmp, self.name)
-        else:
-            # A replayed epoch writes the same rows again; the first copy stays.
-            self.fs.delete_file(self.tmp)
-
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
@@ -96,43 +37,49 @@ def state_partitions(spark: SparkSession, partitions: int | None):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def partial_counts(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (keys, then ``cnt``) with equal keys of one record batch added up."""
+    names = pairs.columns
+    keys = [c for c in names if c != "cnt"]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.Table.from_batches([batch]).group_by(keys).aggregate([("cnt", "sum")])
+            yield from sums.select([*keys, "cnt_sum"]).rename_columns([*keys, "cnt"]).select(names).to_batches()
+
+    return pairs.mapInArrow(add, pairs.schema)
+
+
 def start_count_stream(
-    counts: DataFrame,
-    root: str,
-    checkpoint: str,
-    columns: list[str],
-    available_now: bool = True,
-    partitions: int | None = None,
+    pairs: DataFrame, root: str, checkpoint: str, available_now: bool = True, partitions: int | None = None
 ):
-    """Start writing a streaming aggregation's updates to ``root``.
+    """Start appending a stream of ``pairs`` (keys, then ``cnt``) to the table at ``root``.
 
-    ``columns`` lists the key columns followed by the count column.  With
-    ``available_now`` the query processes everything present and stops.
-    ``partitions`` sets the number of state partitions of a new stream
-    (default: ``spark.sql.shuffle.partitions``).
+    With ``available_now`` the query processes everything present and stops.
+    ``partitions`` sets the number of state partitions of a new stream that
+    removes repeated rows (default: ``spark.sql.shuffle.partitions``).
     """
-    writer = counts.writeStream.outputMode("update").foreach(EpochFileWriter(root, columns)).option(
-        "checkpointLocation", checkpoint
+    writer = (
+        partial_counts(pairs).writeStream.outputMode("append").format("parquet")
+        .option("path", root).option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(counts.sparkSession, partitions):
+    with state_partitions(pairs.sparkSession, partitions):
         return writer.start()
 
 
-def read_latest_counts(spark: SparkSession, root: str, keys: list[str], count: str = "cnt", types=None) -> DataFrame:
-    """The current count per key: the value written in the key's highest epoch."""
-    types = types or {}
-    names = keys + [count]
-    if not path_exists(spark, root):
-        schema = ", ".join(f"{n} {types.get(n, 'bigint' if n == count else 'string')}" for n in names)
-        return spark.createDataFrame([], schema)
-    raw = spark.read.text(root)
-    fields = F.split("value", "\t", -1)
-    cols = [
-        fields.getItem(i).cast(types.get(n, "long" if n == count else "string")).alias(n)
-        for i, n in enumerate(names)
-    ]
-    rows = raw.select(F.col("epoch").cast("long").alias("epoch"), *cols)
-    latest = rows.groupBy(*keys).agg(F.max_by(count, "epoch").alias(count))
-    return latest
+def read_stream_counts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The current count of each key of the table at ``root``; ``schema`` lists the keys and ``cnt``."""
+    empty = spark.createDataFrame([], schema)
+    parts = spark.read.schema(empty.schema).parquet(root) if path_exists(spark, root) else empty
+    return sum_counts(parts, by=[c for c in empty.columns if c not in ("word", "cnt")])
+
+
+def compact_stream_counts(spark: SparkSession, root: str, schema: str, target: str) -> None:
+    """Write the current counts to a new table at ``target``.
+
+    Run it between runs of a stream, then read ``target`` together with what
+    the stream appends from then on to a new ``root``.
+    """
+    read_stream_counts(spark, root, schema).write.mode("errorifexists").parquet(target)

@@ -8,8 +8,8 @@ day ends at or before the watermark is late and is dropped whole.
 
 The decision depends on every earlier arrival, so it is made by a stateful
 step over the file listing alone (one small row per file, never the lines):
-its state is the running latest event time.  Kept files are then joined
-with their lines and counted per (day, word) in a second stream.
+its state is the running latest event time.  Lines then arrive in a second
+stream, where those of kept files are counted per (day, word).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lexicount.operators.tokens import tokenize
-from lexicount.streaming.count_sink import read_latest_counts, start_count_stream, state_partitions
+from lexicount.streaming.count_sink import read_stream_counts, start_count_stream, state_partitions
 
 DAY_US = 86_400_000_000
 DECISION_SCHEMA = "file_id long, window_start_us long, late boolean, watermark_us long"
@@ -95,39 +95,29 @@ def stream_decisions(
     return query
 
 
-def daily_word_counts(decisions: DataFrame, lines: DataFrame) -> DataFrame:
-    """Streaming ``window_start_us, word, cnt`` over the lines of kept files.
+def daily_words(decisions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Streaming ``window_start_us, word, cnt``: each token of arriving ``lines`` of kept files, as a count of one.
 
-    ``decisions`` is a stream of decisions, ``lines`` the static
-    ``file_id, line`` table.  Days are keyed by their start in microseconds
-    since the epoch, which is independent of any session time zone.
+    ``lines`` (``file_id, line``) is a stream; ``decisions`` is the table that
+    ``stream_decisions`` wrote, complete for the files whose lines arrive.
+    Days are keyed by their start in microseconds since the epoch, which is
+    independent of any session time zone.
     """
     kept = decisions.where(~F.col("late")).select("file_id", "window_start_us")
-    tagged = kept.join(lines, "file_id")
-    return (
-        tokenize(tagged, "line", keep=["window_start_us"])
-        .groupBy("window_start_us", "word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    words = tokenize(lines.join(kept, "file_id"), "line", keep=["window_start_us"])
+    return words.select("window_start_us", "word", F.lit(1).cast("long").alias("cnt"))
 
 
-def stream_daily_counts(
-    decisions: DataFrame, lines: DataFrame, table_root: str, checkpoint: str, partitions: int | None = None
-):
-    query = start_count_stream(
-        daily_word_counts(decisions, lines),
-        table_root,
-        checkpoint,
-        ["window_start_us", "word", "cnt"],
-        partitions=partitions,
-    )
+def stream_daily_counts(decisions: DataFrame, lines: DataFrame, table_root: str, checkpoint: str):
+    """Add the words of arriving lines to the counts per day at ``table_root`` until caught up."""
+    query = start_count_stream(daily_words(decisions, lines), table_root, checkpoint)
     query.awaitTermination()
     return query
 
 
 def read_daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """Current ``window_start, word, cnt`` rows written by ``stream_daily_counts``."""
-    counts = read_latest_counts(spark, table_root, ["window_start_us", "word"], types={"window_start_us": "long"})
+    counts = read_stream_counts(spark, table_root, "window_start_us bigint, word string, cnt bigint")
     return counts.select(F.timestamp_micros("window_start_us").alias("window_start"), "word", "cnt")
 
 

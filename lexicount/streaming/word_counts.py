@@ -1,11 +1,9 @@
-"""Structured Streaming word counts: running totals kept in Spark's state store.
-
-Each micro-batch tokenizes the lines that arrived, pre-aggregates them per
-word inside every task, and merges the partial counts into the running
-totals held in the checkpointed state store; the totals that changed are
-written to an epoch-keyed file sink.  A stopped query resumes from its
-checkpoint: every arrived file is taken exactly once, so nothing is lost or
-counted twice.
+"""Structured Streaming word counts: partial counts appended batch by batch.
+
+Each micro-batch tokenizes the lines that arrived, adds up equal words inside
+every task, and appends the partial counts to a table, whose sums are the
+running totals.  A stopped query resumes from its checkpoint: every arrived
+file is taken exactly once, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -14,49 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.count_lines import line_word, parsed_count, reject_reason
-from lexicount.operators.tokens import tokenize
-from lexicount.streaming.count_sink import read_latest_counts, start_count_stream, state_partitions
+from lexicount.operators.tokens import tokenize, word_pairs
+from lexicount.streaming.count_sink import read_stream_counts, start_count_stream, state_partitions
 
 
-def running_word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Streaming ``word, cnt``: plain-mode totals over every line that arrived."""
-    return tokenize(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+def arriving_words(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Streaming ``word, cnt``: each plain-mode token of the lines that arrive, as a count of one."""
+    return word_pairs(tokenize(lines, column))
 
 
 def stream_word_counts(
-    lines: DataFrame, table_root: str, checkpoint: str, column: str = "line", partitions: int | None = None
+    lines: DataFrame, table_root: str, checkpoint: str, column: str = "line"
 ):
-    """Run ``running_word_counts`` over a streaming frame into ``table_root`` until caught up."""
-    query = start_count_stream(
-        running_word_counts(lines, column), table_root, checkpoint, ["word", "cnt"], partitions=partitions
-    )
+    """Add the words of a streaming frame to the counts at ``table_root`` until caught up."""
+    query = start_count_stream(arriving_words(lines, column), table_root, checkpoint)
     query.awaitTermination()
     return query
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The current ``word, cnt`` totals a word-count stream has written."""
-    return read_latest_counts(spark, table_root, ["word"])
+    return read_stream_counts(spark, table_root, "word string, cnt bigint")
 
 
-def running_output_totals(outputs: DataFrame) -> DataFrame:
-    """Streaming ``run_id, word, cnt``: totals of well-formed stored count lines.
+def arriving_output_counts(outputs: DataFrame) -> DataFrame:
+    """Streaming ``run_id, word, cnt`` of well-formed stored count lines.
 
     A line re-delivered with the same (run, part file, line number) is
     dropped by streaming deduplication, whose state remembers every line
     key across batches and restarts.
     """
     unique = outputs.dropDuplicates(["run_id", "part_file", "line_no"])
-    pairs = unique.select("run_id", line_word("line").alias("word"), parsed_count("line").alias("cnt")).where(
+    return unique.select("run_id", line_word("line").alias("word"), parsed_count("line").alias("cnt")).where(
         F.col("cnt").isNotNull()
     )
-    return pairs.groupBy("run_id", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def stream_output_totals(outputs: DataFrame, table_root: str, checkpoint: str, partitions: int | None = None):
-    query = start_count_stream(
-        running_output_totals(outputs), table_root, checkpoint, ["run_id", "word", "cnt"], partitions=partitions
-    )
+    query = start_count_stream(arriving_output_counts(outputs), table_root, checkpoint, partitions=partitions)
     query.awaitTermination()
     return query
 
@@ -89,7 +82,7 @@ def stream_output_rejects(
 
 def merged_committed_totals(spark: SparkSession, table_root: str, job_runs: DataFrame) -> DataFrame:
     """``word, cnt`` over the streamed totals of runs whose final state is ``SUCCEEDED``."""
-    totals = read_latest_counts(spark, table_root, ["run_id", "word"], types={"run_id": "long"})
+    totals = read_stream_counts(spark, table_root, "run_id bigint, word string, cnt bigint")
     committed = job_runs.where(F.col("state") == "SUCCEEDED").select("run_id")
     return (
         totals.join(committed, "run_id", "left_semi")

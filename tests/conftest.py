@@ -18,7 +18,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lexicount-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexicount-tests-"))
     yield session
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lexicount.functions.count_lines import parsed_count, reject_reason, wrap_int32
 from lexicount.operators.counting import sum_counts
 from lexicount.operators.sorting import sort_counts
+from lexicount.plans.job import word_count_job
 from lexicount.sinks.count_files import read_counts, write_counts
+from lexicount.sources.text_files import read_lines
 
 # Stored count lines, well formed and malformed, made up for the test.
 LINES = [
@@ -126,3 +128,24 @@ def test_served_counts_replace_whole_configurations(spark, scratch):
     upsert_served_counts(newer, table)
     got = sorted((r.input_folder, r.word, r.cnt, r.run_id) for r in read_served_counts(spark, table).collect())
     assert got == [("f1", "a", 5, 11), ("f2", "c", 3, 20)]
+
+
+def test_a_folder_is_read_without_any_subfolder(spark, scratch):
+    # Made-up files: beside each folder's own file lie a plain and a k=v subfolder.
+    for folder in ("in a+b", "two"):
+        for sub, text in (("", "direct"), ("sub", "nested"), ("day=1", "nested"), ("day=1/in a+b", "nested")):
+            os.makedirs(os.path.join(scratch, folder, sub), exist_ok=True)
+            with open(os.path.join(scratch, folder, sub, "x%20y.txt"), "w") as f:
+                f.write(f"{text} {folder}")
+    one, two = (os.path.join(scratch, f) for f in ("in a+b", "two"))
+    read = lambda paths: sorted(r.line for r in read_lines(spark, paths).collect())
+    assert read(one) == read(one + "/") == read(one + "/*.txt") == ["direct in a+b"]
+    assert read([one, "file://" + two]) == read(scratch + "/*") == ["direct in a+b", "direct two"]
+    report = word_count_job(spark, two, os.path.join(scratch, "out"))
+    assert (report.input_lines, report.input_words) == (1, 2)
+
+
+def test_words_that_open_a_part_with_a_byte_order_mark_come_back(spark, scratch):
+    counts = spark.createDataFrame([("\ufeffa", 1), ("\ufeff", 2)], "word string, cnt long")
+    write_counts(counts, f"{scratch}/out", 2)
+    assert sorted(map(tuple, read_counts(spark, f"{scratch}/out").collect())) == [("\ufeff", 2), ("\ufeffa", 1)]

@@ -47,3 +47,11 @@ def test_incremental_equals_one_shot(spark, sf01, scratch):
     want = {r.word: r.cnt for r in count_words(lines, "line").collect()}
     assert got == want
     assert sum(want.values()) <= sum(r.cnt for r in word_counts.word_count(spark, sf01).collect())
+
+
+def test_files_without_lines_are_recorded(spark, scratch):
+    root = os.path.join(scratch, "table")
+    files = spark.createDataFrame([(1,), (2,)], "file_id long")
+    assert upsert_file_counts(spark, root, _lines(spark, [(1, "a")]), files=files) == 2
+    assert sorted(r.file_id for r in read_ledger(spark, root).collect()) == [1, 2]
+    assert upsert_file_counts(spark, root, _lines(spark, [(1, "a"), (2, "late")]), files=files) == 0

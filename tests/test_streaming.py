@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from lexicount.operators.counting import count_words
-from lexicount.streaming.late_files import read_daily_counts, stream_daily_counts, stream_decisions
+from lexicount.streaming.late_files import dropped_files, read_daily_counts, stream_daily_counts, stream_decisions
 from lexicount.streaming.word_counts import read_word_counts, stream_word_counts
 
 # Lines made up for the test, with a null, an empty line and odd separators.
@@ -17,6 +17,7 @@ LINES = [
     "",
     "red fish blue fish",
     "ΟΔΟΣ x\u000by",
+    "\ufeffa b",
 ]
 
 
@@ -80,9 +81,12 @@ def test_late_files_are_dropped(spark, scratch):
     lines = spark.createDataFrame(
         [(1, "w w"), (2, "w"), (3, "lost"), (4, "w v"), (6, "lost")], "file_id long, line string"
     )
-    decided = spark.readStream.schema(spark.read.parquet(decisions).schema).parquet(decisions)
+    dropped = dropped_files(spark, decisions).first()
+    assert (dropped.files, dropped.dropped) == (6, 2)
+    lines.write.parquet(os.path.join(scratch, "lines"))
+    arriving = spark.readStream.schema(lines.schema).parquet(os.path.join(scratch, "lines"))
     table = os.path.join(scratch, "daily")
-    stream_daily_counts(decided, lines, table, os.path.join(scratch, "ck2"))
+    stream_daily_counts(spark.read.parquet(decisions), arriving, table, os.path.join(scratch, "ck2"))
     rows = read_daily_counts(spark, table).select(
         (F.unix_seconds("window_start") / day).cast("long").alias("day"), "word", "cnt"
     )
