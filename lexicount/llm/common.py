@@ -54,9 +54,10 @@ def annotate(df: DataFrame, inputs: Sequence[str], find: Callable[..., Iterable]
     return packed.mapInArrow(run, to)
 
 
-def as_bytes(texts: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text; null counts as empty."""
-    return [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()]
+def as_bytes(texts: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text, a few at a time; null counts as empty."""
+    for at in range(0, len(texts), 256):
+        yield from (x or b"" for x in texts.slice(at, 256).cast(pa.large_binary()).to_pylist())
 
 
 def folded_words(text: bytes) -> list[bytes]:
@@ -68,7 +69,7 @@ class _WordCodes(dict):
     """64-bit hashes of words, the same in every process, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 150_000:
             self.clear()
         code = self[word] = xxhash.xxh3_64_intdigest(word)
         return code

@@ -201,8 +201,8 @@ def document_repeats(spark: SparkSession, tables_dir: str, window: int = 35) ->
     cut = cut_repeats(documents, "text", window).select("uid", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("cut_sha256"))
 
     def digest(texts: pa.Array) -> list[pa.Array]:
-        words = [t.split() for t in as_bytes(texts)]
-        return [pa.array([len(w) for w in words], pa.int64()), pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words], pa.string())]
+        found = [(len(words := t.split()), hashlib.sha256(b" ".join(words)).hexdigest()) for t in as_bytes(texts)]
+        return [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())]
 
     whole = annotate(documents.withColumn("uid", row_id(documents)), ["text"], digest, StructType([StructField("n_words", LongType()), StructField("sha256", StringType())]), keep=["doc_id", "uid"])
     return whole.select("row.*", "n_words", "sha256").join(cut, "uid", "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -100,7 +100,7 @@ class Lexicon:
     def match(self, word: str) -> tuple[str, str] | None:
         """Kind of match ("term", "misspelled" or "stem") and the entry."""
         if word not in self._known:
-            if len(self._known) > 300_000:
+            if len(self._known) > 100_000:
                 self._known.clear()
             self._known[word] = self._match(word)
         return self._known[word]
@@ -210,8 +210,8 @@ class ToxicityModel:
     lexicon: Lexicon
     weights: np.ndarray
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        x = np.array([self.lexicon.features(t) for t in texts], float).reshape(len(texts), len(self.weights) - 1)
+    def scores(self, texts: Iterable[bytes]) -> np.ndarray:
+        x = np.array([self.lexicon.features(t) for t in texts], float).reshape(-1, len(self.weights) - 1)
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
