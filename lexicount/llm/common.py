@@ -50,6 +50,7 @@ def annotate(df: DataFrame, inputs: Sequence[str], find: Callable[..., Iterable]
         for batch in batches:
             found = find(*batch.columns[1:])
             yield pa.RecordBatch.from_arrays([batch.column(0), *found], names=to.names)
+            pa.default_memory_pool().release_unused()  # an executor's workers outlive the job
 
     return packed.mapInArrow(run, to)
 

@@ -55,7 +55,6 @@ class Lexicon:
     toxic: int
     clean: int
     ordinary: frozenset[str] = frozenset()  #: known words that only look like misspelled terms
-    _states: dict = field(default_factory=dict, repr=False)
     _known: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
@@ -69,7 +68,16 @@ class Lexicon:
                     self._trie[node][c] = len(self._trie) - 1
                 node = self._trie[node][c]
             self._ends[node] = term
-        self._start = self._closed({(0, 0)})
+        #: The automaton's states as sets of trie nodes and edits spent, their numbers, and the moves from each by letter.
+        self._sets, self._numbers, self._moves = [], {}, []
+        self._start = self._number(self._closed({(0, 0)}))
+
+    def _number(self, state: frozenset[tuple[int, int]]) -> int:
+        if state not in self._numbers:
+            self._numbers[state] = len(self._sets)
+            self._sets.append(state)
+            self._moves.append({})
+        return self._numbers[state]
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         """With the nodes reached by leaving out a letter of a term."""
@@ -88,13 +96,13 @@ class Lexicon:
         """The term within one edit of ``word``, itself first; the automaton's states are built as words need them."""
         state = self._start
         for c in word:
-            key = (state, c)
-            if key not in self._states:
-                self._states[key] = self._follow(state, c)
-            state = self._states[key]
-            if not state:
+            moves = self._moves[state]
+            if c not in moves:
+                moves[c] = self._number(self._follow(self._sets[state], c))
+            state = moves[c]
+            if not self._sets[state]:
                 return None
-        ends = sorted((edits, self._ends[node]) for node, edits in state if node in self._ends)
+        ends = sorted((edits, self._ends[node]) for node, edits in self._sets[state] if node in self._ends)
         return ends[0][1] if ends else None
 
     def match(self, word: str) -> tuple[str, str] | None:
