@@ -307,6 +307,7 @@ def extract_text(df: DataFrame, html: str, labeller: BlockLabeller) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
-    sample = pages.where(F.length("html") < 100_000).select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
-    labeller = train_labeller([r.html for r in sample.collect()])
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)  # ids alone go through the driver's sort
+    sample = pages.join(F.broadcast(chosen), "page_id").where(F.length("html") < 100_000)
+    labeller = train_labeller([r.html for r in sample.orderBy("page_id").select("html").collect()])
     return extract_text(pages, "html", labeller).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
