@@ -331,9 +331,12 @@ class WordSetStep:
 
     words: tuple[str, ...]
 
+    @property
+    def alternation(self) -> str:
+        return "\\b(?:" + "|".join(dict.fromkeys(self.words)) + ")\\b"
+
     def apply(self, text: Column) -> Column:
-        alternation = "\\b(?:" + "|".join(dict.fromkeys(self.words)) + ")\\b"
-        return F.regexp_replace(text, F.lit(alternation), F.lit(""))
+        return F.regexp_replace(text, F.lit(self.alternation), F.lit(""))
 
 
 Step = LiteralStep | RegexStep | NeedleRegexStep | WordSetStep
@@ -446,28 +449,35 @@ def apply_stages(df: DataFrame, column: str, patterns) -> DataFrame:
     return df
 
 
-def apply_keyed_stages(df: DataFrame, column: str, key: str, patterns_by_key: dict) -> DataFrame:
-    """Delete a different ordered pattern list from each row, chosen by ``df[key]``.
+#: One deletion step as data: run ``regex``, or delete ``literals`` in order, where the text holds one of ``needles`` (always if there are none).
+STEP_TYPE = "struct<needles:array<string>,literals:array<string>,regex:string>"
+
+
+def step_rows(patterns) -> list[dict]:
+    """The deletion steps of an ordered pattern list as values of ``STEP_TYPE``."""
+    rows = []
+    for step in plan_steps(patterns):
+        if isinstance(step, LiteralStep):
+            rows.append({"needles": list(step.needles or ()), "literals": list(step.literals), "regex": None})
+        elif isinstance(step, NeedleRegexStep):
+            rows += [{"needles": [required_literal(p)], "literals": [], "regex": p} for p in step.patterns]
+        else:
+            regex = step.alternation if isinstance(step, WordSetStep) else step.pattern
+            rows.append({"needles": [], "literals": [], "regex": regex})
+    return rows
+
+
+def delete_by_steps(text: Column | str, steps: Column | str) -> Column:
+    """``text`` after the row's own ``steps`` (an array of ``STEP_TYPE``), applied in order.
 
-    Rows whose key has no list are left unchanged.  Every list keeps its own
-    stage boundaries; stage ``i`` of all lists is one projection holding a
-    ``CASE`` on the key, so one pass over the rows serves any number of
-    lists and each row only runs its own list.
+    The lists are data and not part of the plan, so one plan serves any
+    number of them.
     """
-    staged = {k: plan_stages(p) for k, p in patterns_by_key.items()}
-    depth = max((len(s) for s in staged.values()), default=0)
-    names = df.columns
-    for i in range(depth):
-        prev = F.col(column)
-        branches = None
-        for k, stages in staged.items():
-            if i >= len(stages):
-                continue
-            cond = F.col(key) == F.lit(k)
-            result = apply_steps(prev, stages[i])
-            branches = F.when(cond, result) if branches is None else branches.when(cond, result)
-        stripped = branches.otherwise(prev)
-        if depth > 1:
-            stripped = F.when(F.octet_length(prev) >= 0, stripped)
-        df = df.select(*[stripped.alias(c) if c == column else F.col(c) for c in names])
-    return df
+
+    def apply(left: Column, step: Column) -> Column:
+        may_match = (F.size(step["needles"]) == 0) | F.exists(step["needles"], lambda n: left.contains(n))
+        without_literals = F.aggregate(step["literals"], left, lambda acc, lit: F.replace(acc, lit, F.lit("")))
+        deleted = F.when(step["regex"].isNull(), without_literals).otherwise(F.regexp_replace(left, step["regex"], F.lit("")))
+        return F.when(may_match, deleted).otherwise(left)
+
+    return F.aggregate(as_column(steps), as_column(text), apply)

@@ -6,100 +6,44 @@ day.  When a file lands, the watermark is the latest event time among the
 files that landed strictly earlier, minus the allowed lateness; a file whose
 day ends at or before the watermark is late and is dropped whole.
 
-The decision depends on every earlier arrival, so it is made by a stateful
-step over the file listing alone (one small row per file, never the lines):
-its state is the running latest event time.  Lines then arrive in a second
-stream, where those of kept files are counted per (day, word).
+As only earlier landings count, a file's decision never changes once it has
+landed.  It is worked out from the file listing alone: the newest event time
+of each landing hour, a running maximum over the hours, and the earlier files
+of the same hour.  The lines are then streamed once and joined to it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lexicount.operators.tokens import tokenize
-from lexicount.streaming.count_sink import read_stream_counts, start_count_stream, state_partitions
-
-DAY_US = 86_400_000_000
-DECISION_SCHEMA = "file_id long, window_start_us long, late boolean, watermark_us long"
-STATE_SCHEMA = "latest_us long, files long, dropped long"
-
-
-def _decide(lateness_us: int):
-    def decide(key, batches, state):
-        listing = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            latest, files, dropped = state.get
-        else:
-            latest, files, dropped = None, 0, 0
-        listing = listing.sort_values(["landed_us", "file_id"], kind="stable")
-        out = []
-        for _, group in listing.groupby("landed_us", sort=True):
-            watermark = None if latest is None else latest - lateness_us
-            for file_id, modified in zip(group["file_id"], group["modified_us"]):
-                start = (int(modified) // DAY_US) * DAY_US
-                late = watermark is not None and start + DAY_US <= watermark
-                out.append((int(file_id), start, late, watermark))
-                dropped += int(late)
-            files += len(group)
-            newest = int(group["modified_us"].max())
-            latest = newest if latest is None else max(latest, newest)
-        state.update((latest, files, dropped))
-        yield pd.DataFrame(out, columns=["file_id", "window_start_us", "late", "watermark_us"])
-
-    return decide
+from lexicount.streaming.count_sink import read_stream_counts, start_count_stream
 
+HOUR_US, DAY_US = 3_600_000_000, 86_400_000_000
 
-def late_file_decisions(listing: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """Streaming ``file_id, window_start_us, late, watermark_us`` for arriving listing rows.
-
-    ``listing`` needs ``file_id``, ``modified_at`` and ``landed_at``.  Rows
-    that land at the same time must arrive in the same micro-batch.
-    """
-    entries = listing.select(
-        F.lit(0).alias("all_files"),
-        "file_id",
-        F.unix_micros("modified_at").alias("modified_us"),
-        F.unix_micros("landed_at").alias("landed_us"),
-    )
-    return entries.groupBy("all_files").applyInPandasWithState(
-        _decide(lateness_hours * 3_600_000_000),
-        DECISION_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
-
-def stream_decisions(
-    listing: DataFrame,
-    decisions_path: str,
-    checkpoint: str,
-    lateness_hours: int = 48,
-    partitions: int | None = None,
-):
-    """Write late-file decisions to a Parquet table (exactly once) until caught up."""
-    writer = (
-        late_file_decisions(listing, lateness_hours)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", decisions_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+def late_file_decisions(listing: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """``file_id, window_start_us, late, watermark_us`` of every row of ``listing`` (``file_id, modified_at, landed_at``)."""
+    landed = listing.select("file_id", F.unix_micros("modified_at").alias("modified_us"), F.unix_micros("landed_at").alias("landed_us"))
+    landed = landed.withColumn("hour", F.floor(F.col("landed_us") / HOUR_US))
+    hours = landed.groupBy("hour").agg(F.max("modified_us").alias("newest"))  # a row for each hour with landings
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = hours.select("hour", F.max("newest").over(before).alias("earlier"))
+    same_hour = Window.partitionBy("hour").orderBy("landed_us").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest("earlier", F.max("modified_us").over(same_hour))
+    start = F.floor(F.col("modified_us") / DAY_US) * DAY_US
+    watermark = F.col("latest") - lateness_hours * HOUR_US
+    return landed.join(earlier_hours, "hour").withColumn("latest", latest).select(
+        "file_id", start.alias("window_start_us"), F.coalesce(start + DAY_US <= watermark, F.lit(False)).alias("late"), watermark.alias("watermark_us")
     )
-    with state_partitions(listing.sparkSession, partitions):
-        query = writer.start()
-    query.awaitTermination()
-    return query
 
 
 def daily_words(decisions: DataFrame, lines: DataFrame) -> DataFrame:
     """Streaming ``window_start_us, word, cnt``: each token of arriving ``lines`` of kept files, as a count of one.
 
-    ``lines`` (``file_id, line``) is a stream; ``decisions`` is the table that
-    ``stream_decisions`` wrote, complete for the files whose lines arrive.
+    ``lines`` (``file_id, line``) is a stream; ``decisions`` comes from
+    ``late_file_decisions`` and covers the files whose lines arrive.
     Days are keyed by their start in microseconds since the epoch, which is
     independent of any session time zone.
     """
@@ -121,8 +65,6 @@ def read_daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
     return counts.select(F.timestamp_micros("window_start_us").alias("window_start"), "word", "cnt")
 
 
-def dropped_files(spark: SparkSession, decisions_path: str) -> DataFrame:
-    """``files, dropped``: listing entries decided so far and how many were late."""
-    return spark.read.parquet(decisions_path).agg(
-        F.count(F.lit(1)).alias("files"), F.sum(F.col("late").cast("long")).alias("dropped")
-    )
+def dropped_files(decisions: DataFrame) -> DataFrame:
+    """``files, dropped``: how many files have landed and how many of them were late."""
+    return decisions.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum(F.col("late").cast("long")), F.lit(0)).alias("dropped"))

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from lexicount.operators.counting import count_words
-from lexicount.streaming.late_files import dropped_files, read_daily_counts, stream_daily_counts, stream_decisions
+from lexicount.streaming.late_files import dropped_files, late_file_decisions, read_daily_counts, stream_daily_counts
 from lexicount.streaming.word_counts import read_word_counts, stream_word_counts
 
 # Lines made up for the test, with a null, an empty line and odd separators.
@@ -68,25 +68,19 @@ def test_late_files_are_dropped(spark, scratch):
         F.timestamp_seconds("modified").alias("modified_at"),
         F.timestamp_seconds("landed").alias("landed_at"),
     )
-    source = os.path.join(scratch, "listing")
-    listing.repartitionByRange(3, "landed_at").sortWithinPartitions("landed_at").write.parquet(source)
-    for i, n in enumerate(sorted(f for f in os.listdir(source) if f.endswith(".parquet"))):
-        os.utime(os.path.join(source, n), (1_700_000_000 + i,) * 2)
-    decisions = os.path.join(scratch, "decisions")
-    stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).parquet(source)
-    stream_decisions(stream, decisions, os.path.join(scratch, "ck1"))
-    late = {r.file_id: r.late for r in spark.read.parquet(decisions).collect()}
+    decisions = late_file_decisions(listing)
+    late = {r.file_id: r.late for r in decisions.collect()}
     assert late == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True}
 
     lines = spark.createDataFrame(
         [(1, "w w"), (2, "w"), (3, "lost"), (4, "w v"), (6, "lost")], "file_id long, line string"
     )
-    dropped = dropped_files(spark, decisions).first()
+    dropped = dropped_files(decisions).first()
     assert (dropped.files, dropped.dropped) == (6, 2)
     lines.write.parquet(os.path.join(scratch, "lines"))
     arriving = spark.readStream.schema(lines.schema).parquet(os.path.join(scratch, "lines"))
     table = os.path.join(scratch, "daily")
-    stream_daily_counts(spark.read.parquet(decisions), arriving, table, os.path.join(scratch, "ck2"))
+    stream_daily_counts(decisions, arriving, table, os.path.join(scratch, "ck2"))
     rows = read_daily_counts(spark, table).select(
         (F.unix_seconds("window_start") / day).cast("long").alias("day"), "word", "cnt"
     )
@@ -94,6 +88,19 @@ def test_late_files_are_dropped(spark, scratch):
     assert got == {(10, "w"): 3, (10, "v"): 1, (12, "w"): 1}
 
 
+def test_late_decisions_follow_the_landing_order(spark):
+    """Many files in the same hours, some at the same moment, against a walk through them in order."""
+    rows = [(i, (i * 7919) % 900_000, 500_000 + (i * 104_729) % 20_000 // 50 * 50) for i in range(400)]
+    listing = spark.createDataFrame(rows, "file_id long, modified long, landed long").select(
+        "file_id", F.timestamp_seconds("modified").alias("modified_at"), F.timestamp_seconds("landed").alias("landed_at")
+    )
+    want = {}
+    for file_id, modified, landed in rows:
+        earlier = [m for _, m, other in rows if other < landed]
+        want[file_id] = bool(earlier) and (modified // 86_400 + 1) * 86_400 <= max(earlier) - 48 * 3600
+    assert {r.file_id: r.late for r in late_file_decisions(listing).collect()} == want
+
+
 def test_empty_stream_reads_empty(spark, scratch):
     source = os.path.join(scratch, "empty")
     os.makedirs(source)
