@@ -20,6 +20,8 @@ from lexicount.sources.tables import read_table
 #: Ranges cut for each shard; the sample holds OVERSAMPLING keys for each range.
 RANGES_PER_SHARD = 16
 OVERSAMPLING = 8
+#: Total size from which a range counts as overfull in any case, so that one task never sorts much more.
+PIECE_SIZE = 1 << 30
 
 
 def _uniform(*columns: Column) -> Column:
@@ -43,6 +45,11 @@ def _table(values: list) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _numbers(values: list[int]) -> Column:
+    """The same for whole numbers, any amount of them: one constant and not one for each."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def _range_of(key: Column, bounds: list) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, by binary search; 0 for null."""
     if not bounds:
@@ -75,29 +82,29 @@ def shard_by_size(df: DataFrame, key: str, size: Column, shards: int) -> DataFra
 
     total = slim.agg(F.sum("size")).first()[0] or 0
     bounds = splitters(slim, shards * RANGES_PER_SHARD)
-    limit = max(1, 2 * total // (shards * RANGES_PER_SHARD))
+    limit = max(1, min(PIECE_SIZE, 2 * total // (shards * RANGES_PER_SHARD)))
     full = dict(slim.withColumn("range", _range_of(F.col("key"), bounds)).groupBy("range").agg(F.sum("size")).collect())  # one row a range
     cut = [max(1, -(-full.get(r, 0) // limit)) for r in range(len(bounds) + 1)]
     begin = [0, *accumulate(cut)]  # pieces before each range
 
     def piece(rows: DataFrame) -> DataFrame:
         split = rows.withColumn("range", _range_of(F.col("key"), bounds))
-        return split.withColumn("piece", F.get(_table(begin), F.col("range")) + F.pmod("salt", F.get(_table(cut), F.col("range"))))
+        return split.withColumn("piece", F.get(_numbers(begin), F.col("range")) + F.pmod("salt", F.get(_numbers(cut), F.col("range"))))
 
     sums = {r.piece: (r.bytes, r.rows) for r in piece(slim).groupBy("piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
     before = [[0, *accumulate(sums.get(p, (0, 0))[i] for p in range(begin[-1]))] for i in (0, 1)]
 
     def placed(rows: DataFrame) -> DataFrame:
         run = W.partitionBy("piece").orderBy("key", "salt").rowsBetween(W.unboundedPreceding, W.currentRow)
-        middle = F.get(_table(before[0]), F.col("piece")) + F.sum("size").over(run) - F.col("size") / 2
+        middle = F.get(_numbers(before[0]), F.col("piece")) + F.sum("size").over(run) - F.col("size") / 2
         return (
             piece(rows)
             .withColumn("shard", F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int"))
-            .withColumn("rank", F.get(_table(before[1]), F.col("piece")) + F.count("*").over(run) - 1)
+            .withColumn("rank", F.get(_numbers(before[1]), F.col("piece")) + F.count("*").over(run) - 1)
         )
 
     first = dict(placed(slim).groupBy("shard").agg(F.min("rank")).collect())
-    slot = F.col("rank") - F.get(_table([first.get(s, 0) for s in range(shards)]), F.col("shard"))
+    slot = F.col("rank") - F.get(_numbers([first.get(s, 0) for s in range(shards)]), F.col("shard"))
     return placed(keyed).select("row.*", "shard", slot.cast("long").alias("slot"))
 
 
