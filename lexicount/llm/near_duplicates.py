@@ -31,8 +31,8 @@ SHINGLE, SIMILARITY = 5, 0.75
 #: A pair at the least similarity shares no band with a chance of 6 in 100,000.
 BANDS, ROWS = 36, 5
 SKETCH_BITS = 1024
-#: Documents of one cluster compared in one task at most, each with each.
-BLOCK = 4000
+#: Documents of one cluster, and about how many shingles of theirs, in a block; two blocks at most are compared in one task.
+BLOCK, BLOCK_SHINGLES = 4000, 2_000_000
 SLOTS = 1 << 20
 
 _SAMPLES = BANDS * ROWS
@@ -137,16 +137,18 @@ def near_duplicates(df: DataFrame, key: str, text: str, similarity: float = SIMI
     buckets = banded.groupBy("band").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("last > b").drop("last")
     clusters = stored(connected_components(banded.join(buckets, "band").select(F.col("doc").alias("a"), "b")).toDF("doc", "cluster"), "candidates")
 
-    links = _confirmed_links(keyed, described.select("doc", "sketch"), clusters, similarity)
+    links = _confirmed_links(keyed, described.select("doc", "n_shingles", "sketch"), clusters, similarity)
     components = connected_components(links).toDF("first", "component")
     linked = classes.join(components, "first", "left").select("set_hash", F.coalesce("component", "first").alias("component"))
     component = F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc"))
     return described.select("doc", "n_shingles", "set_hash").join(linked, "set_hash", "left").select(F.col("doc").alias(key), "n_shingles", component.alias("component_id"))
 
 
-def _confirmed_links(keyed: DataFrame, sketches: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
+def _confirmed_links(keyed: DataFrame, described: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between documents of one cluster that connect all its pairs of at least ``similarity``."""
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sketches = described.dropDuplicates(["doc"])
+    members = clusters.join(sketches.select("doc", "n_shingles"), "doc")
+    sizes = members.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     places = clusters.join(sizes, "cluster").select("doc", "cluster", "blocks", pair.alias("pairs"))
@@ -157,7 +159,7 @@ def _confirmed_links(keyed: DataFrame, sketches: DataFrame, clusters: DataFrame,
     def sets(values: pa.Array) -> list[pa.Array]:
         return [pa.array([shingles(t).tobytes() for t in as_bytes(values)], pa.binary())]
 
-    items = texts.join(places, "doc").join(sketches.dropDuplicates(["doc"]), "doc")
+    items = texts.join(places, "doc").join(sketches.select("doc", "sketch"), "doc")
     items = annotate(items, ["text"], sets, StructType([StructField("items", BinaryType())]), keep=["doc", "cluster", "blocks", "pairs", "sketch"])
     dealt = items.select("row.doc", "row.cluster", "row.blocks", F.explode("row.pairs").alias("pair"), "row.sketch", "items")
     # Small clusters share a group, about 500 documents each; the blocks of a large one have groups of their own.

@@ -80,8 +80,10 @@ def test_near_duplicates_equal_an_exact_comparison_of_all_pairs(documents):
 
 def test_blocks_of_a_large_cluster_find_the_same_links(documents, monkeypatch):
     whole = by_id(near_duplicates.near_duplicates(documents, "doc_id", "text"))
-    monkeypatch.setattr(near_duplicates, "BLOCK", 1)
-    assert by_id(near_duplicates.near_duplicates(documents, "doc_id", "text")) == whole
+    for limit, value in (("BLOCK", 1), ("BLOCK_SHINGLES", 500)):
+        with monkeypatch.context() as m:
+            m.setattr(near_duplicates, limit, value)
+            assert by_id(near_duplicates.near_duplicates(documents, "doc_id", "text")) == whole
 
 
 def test_components_of_a_long_chain(spark):
@@ -151,7 +153,9 @@ def test_quality_counts_and_lines_common_on_a_host(spark):
         assert quality.text_counts(text.encode())[0] == [len(w), sum(map(len, w)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(inside)]
 
 
-def test_shards_are_even_and_slots_have_no_gaps(spark, documents):
+@pytest.mark.parametrize("piece_size", [sharding.PIECE_SIZE, 300])
+def test_shards_are_even_and_slots_have_no_gaps(spark, documents, monkeypatch, piece_size):
+    monkeypatch.setattr(sharding, "PIECE_SIZE", piece_size)
     skewed = documents.unionByName(documents.withColumn("doc_id", F.lit(3).cast("long")).withColumn("Row", F.concat("Row", F.lit("b")))).unionByName(documents.withColumn("doc_id", F.lit(None).cast("long")))
     rows = sharding.shard_by_size(skewed, "doc_id", sharding.text_size(), 5).collect()
     assert len(rows) == skewed.count()
