@@ -42,14 +42,16 @@ def annotate(df: DataFrame, inputs: Sequence[str], find: Callable[..., Iterable]
     and the fields of ``schema`` beside it, so no input column name can clash
     with a new one. ``find`` takes Arrow arrays and returns one per field.
     """
-    kept = df.columns if keep is None else keep
-    packed = df.select(F.struct(*[named(c) for c in kept]).alias("row"), *[named(c).alias(f"in{i}") for i, c in enumerate(inputs)])
+    kept = list(df.columns if keep is None else keep)
+    others = [c for c in inputs if c not in kept]  # a kept input is read from the row, so long texts travel once
+    packed = df.select(F.struct(*[named(c) for c in kept]).alias("row"), *[named(c).alias(f"in{i}") for i, c in enumerate(others)])
     to = StructType([StructField("row", packed.schema["row"].dataType, False), *schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = find(*batch.columns[1:])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *found], names=to.names)
+            row = batch.column(0)
+            found = find(*[row.field(kept.index(c)) if c in kept else batch.column(1 + others.index(c)) for c in inputs])
+            yield pa.RecordBatch.from_arrays([row, *found], names=to.names)
             pa.default_memory_pool().release_unused()  # an executor's workers outlive the job
 
     return packed.mapInArrow(run, to)
