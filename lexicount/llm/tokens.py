@@ -158,8 +158,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
     to = StructType([files.schema["key"], files.schema["tie"], files.schema["file"], StructField("n_tokens", LongType()), StructField("ids_crc32", LongType())])
     rows = files.mapInArrow(check, to)
-    sizes = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("of")).agg(F.sum("n_tokens").alias("size"))
-    before = sizes.select("of", F.coalesce(F.sum("size").over(W.orderBy("of").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("before"))  # one row a file
+    sizes = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("of")).agg(F.sum("n_tokens").alias("size"), F.min(F.struct("key", "tie")).alias("first"))
+    before = sizes.select("of", F.coalesce(F.sum("size").over(W.orderBy("first").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("before"))  # one row a file
     within = F.coalesce(F.sum("n_tokens").over(W.partitionBy("file").orderBy("key", "tie").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     return rows.join(F.broadcast(before), F.col("file") == F.col("of")).select("key", (F.col("before") + within).alias("start"), "n_tokens", "ids_crc32")
 
