@@ -39,7 +39,7 @@ def folded_word_array(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(FOLDED_WORD), F.lit(0))
 
 
-def match_templates(df: DataFrame, text: str, templates: list[str], threshold: float = 0.8, stride: int = 32) -> DataFrame:
+def match_templates(df: DataFrame, text: str, templates: list[str], threshold: float = 0.9, stride: int = 32) -> DataFrame:
     """Every pair of a text block and a template of which the block holds at least ``threshold`` of the distinct words.
 
     Blocks start at every ``stride``-th word and are ``2 * stride`` words

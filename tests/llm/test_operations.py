@@ -126,7 +126,7 @@ def test_items_beyond_one_automaton_take_more_passes(spark, documents, monkeypat
 
 def test_licence_phrases_and_reworded_notices(spark):
     filler = "word " * 31
-    texts = ["Licensed under CC-BY 4.0", filler + "cc by", "All rights\nreserved. ALL RIGHTS RESERVED", "rights all reserved", "GNU General Public License", None, "", "cc  by cc by", "Released now under the MIT license"]
+    texts = ["Licensed under CC-BY 4.0", filler + "cc by", "All rights\nreserved. ALL RIGHTS RESERVED", "rights all reserved", "GNU General Public License", None, "", "cc  by cc by", "Released now under the MIT license", "released under the X license", "licensed under the X license version 2.0"]
     found = licenses.match_templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", [*licenses.PHRASES, *licenses.NOTICES])
     places = {p: {r[0]: sorted(r[1]) for r in found.select("row.doc_id", licenses.phrase_places(p)).collect()} for p in licenses.PHRASES}
     for i, text in enumerate(texts):
@@ -135,6 +135,7 @@ def test_licence_phrases_and_reworded_notices(spark):
             q = phrase.split()
             assert places[phrase][i] == [a for a in range(len(w)) if w[a : a + len(q)] == q]
     assert [m.template for m in by_id(found.select("row.doc_id", "matches"))[8].matches] == ["released under the mit license"]
+    assert not any(by_id(found.select("row.doc_id", "matches"))[i].matches for i in (9, 10))  # without its name it is no notice
 
 
 def test_quality_counts_and_lines_common_on_a_host(spark):
