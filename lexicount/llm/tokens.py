@@ -46,7 +46,9 @@ class WordEncoder:
 
     Such a tokenizer never joins a word with the one before it: the space
     between two words opens a new piece, and so does a mark after letters.
-    Texts are cut at the spaces, and only new words are encoded.
+    Texts are cut at the spaces, and only new words are encoded. Texts that
+    hold one of the definition's added tokens are encoded whole, since such a
+    token has its own id wherever it stands.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +58,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         if not isinstance(self.tokenizer.pre_tokenizer, ByteLevel) or self.tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Ids of each word with the space before it; None if the space belongs to a longer run of white space.
         self.known: dict[str, bytes | None] = {}
         self.before: dict[str, bytes | None] = {}
@@ -64,6 +66,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
+        if any(map(text.__contains__, self.added)):
+            return self._whole(text)
         first, *rest = text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known, self.before = {}, self.known

@@ -194,6 +194,17 @@ def test_token_files_round_trip(spark, documents, scratch):
         start += len(ids)
 
 
+def test_added_tokens_in_a_text_have_their_own_ids():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, tokenizer = tokens.WordEncoder(definition), Tokenizer.from_str(definition)
+    for text in ("end of one <|endoftext|> start of two", "one<|endoftext|>two  three", "<|endoftext|>", "<|endoftext|"):
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids and (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def test_toxicity_of_held_out_texts(spark):
     r = random.Random(3)
     plain = lambda n: [f"{a}{b}" for a, b in zip(r.choices("bcdfgh", k=n), r.choices(["ala", "omo", "uru", "eni"], k=n))]
