@@ -2,15 +2,17 @@
 
 Terms and word stems that mark toxic documents are learned from labelled rows.
 A Levenshtein automaton run over the trie of terms accepts every word within
-one edit of a term. The words around each hit tell a quoted term from one
+one edit of a term: a letter more, less or other, or two neighbours swapped.
+Digits and symbols between letters count as letters here. The words around each hit tell a quoted term from one
 used against somebody, and a small logistic model weighs all this into a score.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,14 +38,34 @@ ADDRESSING = frozenset("you your youre yours du dein tu ton tes vous eres".split
 
 #: Letters stay, A-Z lower-cased; quotation marks become words of their own.
 _LETTERS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 34 if c == 34 else 32 for c in range(256))
+#: Letters with digits or symbols between them, in lower-cased text.
+_MIXED = re.compile(rb"(?<![a-z\x80-\xff])([a-z\x80-\xff]+(?:[!#-@\[-`{-~]+[a-z\x80-\xff]+)+)")
 
 
-def letter_words(text: bytes) -> list[str]:
-    """Runs of letters, A-Z lower-cased, and each double quotation mark."""
-    marked = text
+def _marked(text: bytes) -> bytes:
+    """The text with A-Z lower-cased and all double quotation marks alike."""
     for mark in ("“", "”", "„", "«", "»"):
-        marked = marked.replace(mark.encode(), b'"')
-    return marked.translate(_LETTERS).replace(b'"', b' " ').decode(errors="replace").split()
+        text = text.replace(mark.encode(), b'"')
+    return text.lower()
+
+
+def letter_words(text: bytes, whole: Callable[[str], bool]) -> list[str]:
+    """Runs of letters, A-Z lower-cased, and each double quotation mark.
+
+    Runs with only digits or symbols between them are one word, these included, if ``whole`` accepts it.
+    """
+    words = []
+    for i, part in enumerate(_MIXED.split(_marked(text))):  # every second part is mixed
+        if i % 2 and whole(mixed := part.decode(errors="replace")):
+            words.append(mixed)
+        else:
+            words += part.translate(_LETTERS).replace(b'"', b' " ').decode(errors="replace").split()
+    return words
+
+
+def mixed_words(text: bytes) -> set[str]:
+    """The distinct words of letters with digits or symbols between them."""
+    return {w.decode(errors="replace") for w in _MIXED.findall(_marked(text))}
 
 
 @dataclass
@@ -68,28 +90,32 @@ class Lexicon:
                     self._trie[node][c] = len(self._trie) - 1
                 node = self._trie[node][c]
             self._ends[node] = term
-        #: The automaton's states as sets of trie nodes and edits spent, their numbers, and the moves from each by letter.
+        #: The automaton's states as sets of trie nodes, edits spent and the letter still due after a swap, their numbers, and the moves from each by letter.
         self._sets, self._numbers, self._moves = [], {}, []
-        self._start = self._number(self._closed({(0, 0)}))
+        self._start = self._number(self._closed({(0, 0, "")}))
 
-    def _number(self, state: frozenset[tuple[int, int]]) -> int:
+    def _number(self, state: frozenset[tuple[int, int, str]]) -> int:
         if state not in self._numbers:
             self._numbers[state] = len(self._sets)
             self._sets.append(state)
             self._moves.append({})
         return self._numbers[state]
 
-    def _closed(self, state: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+    def _closed(self, state: set[tuple[int, int, str]]) -> frozenset[tuple[int, int, str]]:
         """With the nodes reached by leaving out a letter of a term."""
-        return frozenset(state | {(to, 1) for node, edits in state if not edits for to in self._trie[node].values()})
+        return frozenset(state | {(to, 1, "") for node, edits, _ in state if not edits for to in self._trie[node].values()})
 
-    def _follow(self, state: frozenset[tuple[int, int]], c: str) -> frozenset[tuple[int, int]]:
+    def _follow(self, state: frozenset[tuple[int, int, str]], c: str) -> frozenset[tuple[int, int, str]]:
         """The trie nodes, with edits spent, that are reached by one more letter."""
-        to = {(self._trie[node][c], edits) for node, edits in state if c in self._trie[node]}
-        for node, edits in state:
+        to = {(self._trie[node][c], edits, "") for node, edits, due in state if not due and c in self._trie[node]}
+        to |= {(node, edits, "") for node, edits, due in state if due == c}
+        for node, edits, _ in state:
             if not edits:
-                to.add((node, 1))  # a letter too many
-                to |= {(other, 1) for other in self._trie[node].values()}  # another letter
+                to.add((node, 1, ""))  # a letter too many
+                for letter, other in self._trie[node].items():
+                    to.add((other, 1, ""))  # another letter
+                    if c in self._trie[other]:
+                        to.add((self._trie[other][c], 1, letter))  # the next letter first
         return self._closed(to)
 
     def near(self, word: str) -> str | None:
@@ -102,7 +128,7 @@ class Lexicon:
             state = moves[c]
             if not self._sets[state]:
                 return None
-        ends = sorted((edits, self._ends[node]) for node, edits in self._sets[state] if node in self._ends)
+        ends = sorted((edits, self._ends[node]) for node, edits, due in self._sets[state] if not due and node in self._ends)
         return ends[0][1] if ends else None
 
     def match(self, word: str) -> tuple[str, str] | None:
@@ -116,11 +142,16 @@ class Lexicon:
     def _match(self, word: str) -> tuple[str, str] | None:
         if word in self.terms:
             return "term", word
+        term = self.near(word) if word not in self.ordinary else None
+        if term:
+            return "misspelled", term
         stem = next((word[:k] for k in reversed(STEM_LENGTHS) if k < len(word) and word[:k] in self.stems), None)
-        if stem:
-            return "stem", stem
-        term = self.near(word) if len(word) >= 5 and word not in self.ordinary else None
-        return ("misspelled", term) if term and len(term) >= 5 else None
+        return ("stem", stem) if stem else None
+
+    def whole(self, mixed: str) -> bool:
+        """Whether a word with digits or symbols in it is a term, misspelled or not."""
+        found = self.match(mixed)
+        return found is not None and found[0] != "stem"
 
     def odds(self, kind: str, entry: str, own: int | None) -> float:
         """Log odds that a document with the entry is toxic; ``own`` leaves out one document with that label."""
@@ -129,9 +160,14 @@ class Lexicon:
             toxic, clean = toxic - (own == 1), clean - (own == 0)
         return max(0.0, math.log((toxic + 0.3) / (self.toxic + 1)) - math.log((clean + 0.3) / (self.clean + 1)))
 
-    def features(self, text: bytes, own: int | None = None) -> list[float]:
-        """Evidence of exact terms, misspelled terms and stems, the strongest hit, hits by length, and quoted evidence."""
-        words = letter_words(text)
+    def features(self, text: bytes, own: int | None = None, misspell: bool = False) -> list[float]:
+        """Evidence of exact terms, misspelled terms and stems, the strongest hit, hits by length, and quoted evidence.
+
+        With ``misspell``, as if two letters in the middle of each exact term were swapped.
+        """
+        words = letter_words(text, self.whole)
+        if misspell:
+            words = [w[: (k := len(w) // 2) - 1] + w[k] + w[k - 1] + w[k + 1 :] if w in self.terms else w for w in words]
         hits = {w: m for w in set(words) if (m := self.match(w))}
         total = Counter()
         strongest = places = quoted = 0.0
@@ -174,8 +210,8 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         for batch in batches:
             seen = Counter()
             for text, toxic in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
-                words = {w for w in letter_words(text) if w != '"'}
-                seen.update((w, False, toxic) for w in words if len(w) >= 3)
+                words = {w for w in letter_words(text, lambda _: False) if w != '"'}
+                seen.update((w, False, toxic) for w in words | mixed_words(text) if len(w) >= 2)
                 seen.update((s, True, toxic) for s in {w[:k] for w in words for k in STEM_LENGTHS if k < len(w)})
             columns = list(zip(*[(*key, n) for key, n in seen.items()])) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.bool_()), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int64())], names=["entry", "stem", "toxic", "n"])
@@ -188,7 +224,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     seen = stored(sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "entry string, stem boolean, toxic int, n bigint").groupBy("entry", "stem").agg(*sums).where("t + c > 1"), "toxic-words")
     odds = F.log((F.col("t") + 0.3) / (toxic + 1)) - F.log((F.col("c") + 0.3) / (clean + 1))
     telling = seen.withColumn("evidence", _evidence(F.col("t"), F.col("c"), toxic, clean)).where((F.col("evidence") >= LEAST_EVIDENCE) & (odds >= LEAST_ODDS))
-    best = lambda stem, most: {r.entry: (r.t, r.c) for r in telling.where(F.col("stem") == stem).orderBy(F.desc("evidence"), "entry").limit(most).collect()}
+    best = lambda stem, most: {r.entry: (r.t, r.c) for r in telling.where((F.col("stem") == stem) & (F.length("entry") >= 3)).orderBy(F.desc("evidence"), "entry").limit(most).collect()}
     found = Lexicon(best(False, TERMS), best(True, STEMS), toxic, clean)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +232,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
             yield batch.filter(pa.array([w not in found.terms and found.near(w) is not None for w in batch.column(0).to_pylist()], pa.bool_()))
 
     # Bounded by the labelled rows and by what lies within one edit of a term.
-    ordinary = seen.where("NOT stem AND c > 1 AND length(entry) > 4").select("entry").mapInArrow(similar, "entry string").collect()
+    ordinary = seen.where("NOT stem AND c > 1").select("entry").mapInArrow(similar, "entry string").collect()
     return Lexicon(found.terms, found.stems, toxic, clean, frozenset(r.entry for r in ordinary))
 
 
@@ -227,7 +263,9 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     """A model learned from ``labelled`` (text, toxic 0 or 1), of at most LABELLED_ROWS rows.
 
     Rows with a null label are left out. Without both kinds of rows the model
-    gives every text the share of toxic rows (0 without any).
+    gives every text the share of toxic rows (0 without any). Each row is also
+    learned from with its terms misspelled: labelled rows may hold too few
+    misspellings to show what those are worth.
     """
     sample = stored(labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")), "toxic-sample")
     lexicon = learn_lexicon(sample)
@@ -236,10 +274,10 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel(lexicon, np.array([0.0] * size + [30.0 if lexicon.toxic else -30.0]))
 
     def features(texts: pa.Array, labels: pa.Array) -> list[pa.Array]:
-        return [pa.array([lexicon.features(t, y) for t, y in zip(as_bytes(texts), labels.to_pylist())], pa.list_(pa.float64()))]
+        return [pa.array([lexicon.features(t, y) + lexicon.features(t, y, misspell=True) for t, y in zip(as_bytes(texts), labels.to_pylist())], pa.list_(pa.float64()))]
 
     rows = annotate(sample, ["text", "toxic"], features, StructType([StructField("x", ArrayType(DoubleType()))]), keep=["toxic"]).select("row.toxic", "x").collect()
-    return ToxicityModel(lexicon, _fit(np.array([r.x for r in rows]), np.array([r.toxic for r in rows], float)))
+    return ToxicityModel(lexicon, _fit(np.array([r.x for r in rows]).reshape(-1, size), np.repeat([float(r.toxic) for r in rows], 2)))
 
 
 def score_toxicity(df: DataFrame, text: str, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:

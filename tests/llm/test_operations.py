@@ -219,6 +219,19 @@ def test_toxicity_of_held_out_texts(spark):
     assert model.scores([b"bala omo grumblewart and snotterlimg " + " ".join(plain(9)).encode()])[0] > clean.max()  # misspelled
 
 
+def test_misspelled_terms_of_any_kind(spark):
+    # Invented insults stand for toxic terms.
+    lexicon = toxicity.Lexicon({"grub": (20, 0), "bogbrained": (20, 0)}, {}, 40, 400, frozenset({"grab"}))
+    for word, term in (("gurb", "grub"), ("gruub", "grub"), ("bogbrianed", "bogbrained"), ("b0gbrained", "bogbrained")):
+        assert lexicon.match(word) == ("misspelled", term)
+    assert lexicon.match("grab") is lexicon.match("burg") is None
+    assert lexicon.features(b"you gr*b, really")[1] > 0 == lexicon.features(b"to grab/hold it")[1]
+    clean = "some words of a quiet day by the sea "
+    rows = [(clean * 3 + ("grub bogbrained" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    scores = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int")).scores([(clean * 3 + "gurb bogbr4ined").encode(), (clean * 3).encode()])
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_learning_without_labels(spark):
     model = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert model.scores([b"text", b""]).max() < 0.01
