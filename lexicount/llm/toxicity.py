@@ -173,19 +173,18 @@ class Lexicon:
         strongest = places = quoted = 0.0
         if hits:
             marks = np.cumsum([w == '"' for w in words])
-            counted = set()
+            reported = {}  # the least of all places of a word
             for i, w in enumerate(words):
                 if w not in hits:
                     continue
                 places += 1
-                if w in counted:
-                    continue
-                counted.add(w)
+                near = words[max(0, i - WINDOW) : i + WINDOW + 1]
+                here = bool(marks[i] % 2 and marks[-1] > marks[i]) + (not REPORTING.isdisjoint(near)) - (not ADDRESSING.isdisjoint(near))
+                reported[w] = min(here, reported.get(w, here))
+            for w, least in reported.items():
                 kind, entry = hits[w]
                 odds = self.odds(kind, entry, own)
-                near = words[max(0, i - WINDOW) : i + WINDOW + 1]
-                reported = bool(marks[i] % 2 and marks[-1] > marks[i]) + (not REPORTING.isdisjoint(near)) - (not ADDRESSING.isdisjoint(near))
-                quoted += odds * (reported > 0)
+                quoted += odds * (least > 0)
                 total[kind] += odds
                 strongest = max(strongest, odds)
         squeeze = math.log1p

@@ -232,6 +232,13 @@ def test_misspelled_terms_of_any_kind(spark):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_a_term_is_quoted_only_if_all_its_places_are():
+    # An invented insult stands for a toxic term.
+    lexicon, quote, pause = toxicity.Lexicon({"bogbrained": (20, 0)}, {}, 40, 400), b'he said "bogbrained" once ', b"and then " * 10
+    quoted = lambda text: lexicon.features(text)[5]
+    assert quoted(quote + pause + quote) > 0 == quoted(quote + pause + b"you are bogbrained") == quoted(b"you are bogbrained " + pause + quote)
+
+
 def test_learning_without_labels(spark):
     model = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert model.scores([b"text", b""]).max() < 0.01
