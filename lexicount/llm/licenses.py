@@ -32,6 +32,12 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
     "dedicated to the public domain under the cc0 waiver": "public-domain",
 }
+#: The share of a notice's words that a reworded one must hold, and the words that must stand in it as they are, by label.
+NOTICE_SHARE = 0.8
+NAMES = {
+    "apache": ["apache license"], "mit": ["mit license", "permission is hereby granted"], "gpl-notice": ["gnu general public license"], "bsd": ["source and binary forms"],
+    "creative-commons": ["creative commons"], "mpl": ["mozilla public license"], "public-domain": ["cc0"],
+}
 
 
 def folded_word_array(text: Column) -> Column:
@@ -103,15 +109,22 @@ def phrase_places(phrase: str, stride: int = 32) -> Column:
     return F.flatten(F.transform(F.filter("matches", lambda m: m["template"] == phrase), places))
 
 
+def is_notice(match: Column) -> Column:
+    """Whether a match is of one of NOTICES and its block holds the licence's name."""
+    block = F.concat(F.lit(" "), F.array_join(match["words"], " "), F.lit(" "))
+    named_in = lambda label: F.greatest(F.lit(False), *[block.contains(f" {name} ") for name in NAMES[label]])
+    return F.greatest(F.lit(False), *[(match["template"] == t) & named_in(label) for t, label in NOTICES.items()])
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = match_templates(documents, "text", [*PHRASES, *NOTICES])
-    placed = found.select("row.doc_id", "n_words", "matches", *[phrase_places(p).alias(f"at{i}") for i, p in enumerate(PHRASES)])
+    found = match_templates(documents, "text", [*PHRASES, *NOTICES], NOTICE_SHARE).withColumn("notices", F.filter("matches", is_notice))
+    placed = found.select("row.doc_id", "n_words", "notices", *[phrase_places(p).alias(f"at{i}") for i, p in enumerate(PHRASES)])
     at = [f"at{i}" for i in range(len(PHRASES))]
     base = F.array_compact(F.array(*[F.when(F.size(a) > 0, F.lit(label)) for a, label in zip(at, PHRASES.values())]))
-    notice = F.array_compact(F.array(*[F.when(F.exists("matches", lambda m: m["template"] == t), F.lit(label)) for t, label in NOTICES.items()]))
-    share = F.when((F.size(base) > 0), F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform(F.filter("matches", lambda m: m["template"].isin(*NOTICES)), lambda m: m["share"])), F.lit(0.0)))
+    notice = F.array_compact(F.array(*[F.when(F.exists("notices", lambda m: m["template"] == t), F.lit(label)) for t, label in NOTICES.items()]))
+    share = F.when((F.size(base) > 0), F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda m: m["share"])), F.lit(0.0)))
     places = F.concat(*at)
     return placed.select(
         "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),

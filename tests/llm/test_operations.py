@@ -138,6 +138,14 @@ def test_licence_phrases_and_reworded_notices(spark):
     assert not any(by_id(found.select("row.doc_id", "matches"))[i].matches for i in (9, 10))  # without its name it is no notice
 
 
+def test_usual_wordings_of_licence_notices(spark, scratch):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    texts = ["Licensed under the MIT License", "Distributed under the MIT License.", header, "Released under the X License", "licensed under the X license version 2.0", "Released under the Apache License, Version 2.0"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    found = by_id(licenses.document_licenses(spark, scratch))
+    assert [found[i].labels for i in range(6)] == ["mit", "mit", "gpl,gpl-notice", "", "", "apache"]
+
+
 def test_quality_counts_and_lines_common_on_a_host(spark):
     body = lambda i: " ".join(chr(97 + i) + chr(97 + j // 20) + chr(97 + j % 20) for j in range(60))  # digits don't tell lines apart
     common = " ".join(f"menu{j}" for j in range(70))
