@@ -151,5 +151,5 @@ def test_conversations_are_repaired_in_order(spark):
     assert found[4].repaired_sha256 == found[5].repaired_sha256 == of("") and found[5].cost == 0
     assert conversations.repair_report(df.limit(0), keys.limit(0), "conv", "turn", "role", "text").count() == 0
     plans = conversations.plan_repairs(df, "conv", "turn", "role", "text")
-    turns = conversations.repair_turns(df, plans, "conv", "turn", "role", "text").where("conv = 1").collect()
+    turns = conversations.repair_turns(df, plans, "conv", "turn", "role", "text").where("conversation = 1").collect()
     assert [(t.edit, t.turn, t.role, t.text) for t in turns] == [("K", *r[1:]) for r in rows[:3]]
