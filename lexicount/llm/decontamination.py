@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm.common import as_bytes, folded_words, named, stored
+from lexicount.llm.common import FOLDED_WORD, as_bytes, folded_words, named, stored
 from lexicount.sources.tables import read_table
 
 #: Item words in one automaton, about 500 bytes each; more items take further passes over the documents.
@@ -127,7 +127,7 @@ def find_test_content(df: DataFrame, text: str, items: DataFrame, window: int =
     at = df.columns.index(text)
     empty = F.array().cast("array<struct<start:int,end:int>>")
     found = df.select(F.struct(*[named(c) for c in df.columns]).alias("row"), empty.alias("spans"), F.array().cast("array<string>").alias("items"), F.lit(0).cast("long").alias("n_words"))
-    size = items.select(F.coalesce(F.sum(F.size(F.split("text", r"\W+"))), F.lit(0))).first()[0]
+    size = items.select(F.coalesce(F.sum(F.regexp_count(F.lower("text"), F.lit(FOLDED_WORD))), F.lit(0))).first()[0]
     passes = max(1, -(-size // WORDS_PER_PASS))
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).select("item", "text").collect()

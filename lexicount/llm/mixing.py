@@ -16,6 +16,8 @@ from lexicount.sources.tables import read_table
 
 #: A larger mean is the sum of several draws of at most this mean each, which keeps exp(-mean) far from zero.
 LARGEST_MEAN = 16.0
+#: Up to so many sources, every machine gets the means of all (about 700 bytes each), and texts are shuffled only once.
+FEW_SOURCES = 50_000
 
 
 def _cumulative(mean: Column) -> Column:
@@ -57,6 +59,7 @@ def mix_sources(df: DataFrame, source: str, key: list[str], weights: DataFrame,
         .select("of", rate.alias("rate"), F.ceil(rate / LARGEST_MEAN).cast("int").alias("draws"))
         .select("of", "draws", _cumulative(F.col("rate") / F.col("draws")).alias("sums"))
     )
+    means = F.broadcast(means) if counts.count() <= FEW_SOURCES else means
     hashed = F.xxhash64(F.lit(seed), *[named(c) for c in key])
 
     def drawn(i: Column) -> Column:

@@ -189,7 +189,7 @@ def drop_near_duplicates(df: DataFrame, key: str, text: str, similarity: float =
     """``df`` with one row, the one of smallest key, of each component of near duplicates; rows without a key stay."""
     found = near_duplicates(df.select(named(key).alias("doc"), named(text).alias("text")), "doc", "text", similarity)
     gone = found.where("component_id < doc").select(F.col("doc").alias("gone"))
-    return df.join(gone, named(key) == F.col("gone"), "left_anti")
+    return df.join(gone, df["`" + key.replace("`", "``") + "`"] == gone["gone"], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

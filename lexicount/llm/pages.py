@@ -14,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable
 from html import unescape
 
@@ -33,9 +34,13 @@ WIDTH = PATH_SLOTS + WORD_SLOTS + OTHER
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_UNSEEN = frozenset("script style noscript template textarea title iframe svg math select object".split())
+#: What follows a tag that never ends, or one with an open quote: tags end at the next mark, whatever it is.
+_TAG_NAME = re.compile("/?[a-zA-Z]")
+_BROKEN = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>|[^<]+|<", re.S)
+_UNSEEN = frozenset("script style noscript template textarea title iframe select annotation annotation-xml".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math mi mn mo ms mtext mrow mfrac msqrt mroot msup msub msubsup munder mover munderover mstyle mspace semantics svg g text tspan path object param".split())
 #: Tags that end an open one of their own kind.
 _ALONE = {"li": "li", "p": "p", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
@@ -48,6 +53,7 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """
     blocks, stack, text, inline = [], [], [], []
     path: tuple[str, ...] = ()
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         line = " ".join(unescape("".join(text)).split())
@@ -56,8 +62,11 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         text.clear()
         inline.clear()
 
-    at = 0
-    while m := _TOKEN.match(html, at):
+    at, token = 0, _TOKEN
+    while m := token.match(html, at):
+        if token is _TOKEN and m[0] == "<" and _TAG_NAME.match(html, at + 1):
+            token = _BROKEN
+            continue
         at = m.end()
         end, tag, attributes = m.groups()
         if tag is None:
@@ -77,15 +86,20 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         close()
         if end:
-            known = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if known is not None:
-                del stack[known:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
         elif tag not in _VOID:
             ended = _ALONE.get(tag, "p").split()
             if stack and stack[-1][0] in ended:
-                stack.pop()
-            stack.append((tag, (tag, *_named_parts(attributes))))
-        path = tuple(part for _, parts in stack for part in parts if part not in ("html", "body"))
+                opened[stack.pop()[0]] -= 1
+            outer = stack[-1][1] if stack else ()
+            new = dict.fromkeys(part for part in (tag, *_named_parts(attributes)) if part not in outer and part not in ("html", "body"))
+            stack.append((tag, (*outer, *new) if new else outer))
+            opened[tag] += 1
+        path = stack[-1][1] if stack else ()
     close()
     return blocks
 
@@ -113,18 +127,17 @@ _PATH, _WORD = _Slots(0, PATH_SLOTS), _Slots(PATH_SLOTS, WORD_SLOTS)
 
 
 def block_vectors(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
-    """A row for each block: its tag path, its first words, its length and how it ends."""
+    """A row for each block: its tag path, its words, their number and how it ends.
+
+    Words are counted by slot, and the counts scaled to length 1.
+    """
     x = np.zeros((len(blocks), WIDTH), np.float32)
-    rows, columns, values = [], [], []
-    for i, (path, text) in enumerate(blocks):
-        spaces = text.count(" ")
-        words = text[:200].lower().split(" ")[:12]
-        columns += map(_PATH.__getitem__, path)
-        columns += map(_WORD.__getitem__, words)
-        values += [1.0] * len(path) + [len(words) ** -0.5] * len(words)
-        rows += [i] * (len(path) + len(words))
-        x[i, -OTHER:] = np.log1p(spaces + 1) / 4, text[-1] in ".!?…:\"”", spaces < 3, 1
-    np.maximum.at(x, (rows, columns), values)
+    for row, (path, text) in zip(x, blocks):
+        words = text.lower().split(" ")
+        counts = np.bincount(np.fromiter(map(_WORD.__getitem__, words), np.int64, len(words)), minlength=PATH_SLOTS + WORD_SLOTS)[PATH_SLOTS:]
+        row[list(map(_PATH.__getitem__, path))] = 1
+        row[PATH_SLOTS:-OTHER] = counts / np.sqrt(counts @ counts)
+        row[-OTHER:] = np.log1p(len(words)) / 4, text[-1] in ".!?…:\"”", len(words) < 4, 1
     return x
 
 
