@@ -18,7 +18,7 @@ from lexicount.llm.common import annotate, as_bytes, stored
 from lexicount.sources.tables import read_table
 
 #: A line in more than this share of a host's distinct documents is boilerplate, if it stands in more than this many.
-MOST_SHARE, MOST_DOCUMENTS = 0.01, 3
+MOST_SHARE, MOST_DOCUMENTS = 0.03, 3
 #: A document is rejected when more than this share of its words stands in boilerplate lines.
 MOST_LOST = 0.5
 

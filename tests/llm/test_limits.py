@@ -32,11 +32,11 @@ def test_all_words_of_a_block_count():
 @pytest.mark.parametrize("documents", [300, 1500])
 def test_common_lines_are_a_share_of_their_host(spark, documents):
     body = lambda i: " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{chr(97 + j // 8)}{chr(97 + j % 8)}" for j in range(60))
-    # Every 50th text has a line on a fiftieth of the host, and each of three texts one that is rare.
-    rows = [(i, "host", body(i) + ("\nread more here" if i % 50 == 0 else "\nrare line" if i < 4 else ""), "x") for i in range(documents)]
+    # Every 20th text has a common line, and a few texts have a rare one.
+    rows = [(i, "host", body(i) + ("\nread more here" if i % 20 == 0 else "\nrare line" if i < 4 else ""), "x") for i in range(documents)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, n_lost string")
     lost = {r.row.doc_id for r in quality.check_quality(df, "text", "source").where("n_lost > 0").collect()}
-    assert lost == set(range(0, documents, 50))
+    assert lost == set(range(0, documents, 20))
     cleaned = quality.clean_documents(df, "text", "source")
     assert cleaned.columns == df.columns
     assert {r.doc_id: r.text for r in cleaned.collect()} == {i: text.replace("\nread more here", "") for i, _, text, _ in rows}
