@@ -56,8 +56,11 @@ def match_templates(df: DataFrame, text: str, templates: list[str], threshold: f
 
     Every input row comes back once. Null and empty texts have no words and no
     matches; repeated rows are found one by one. ``templates`` is a short list
-    of up to ``stride`` words each, held in the plan.
+    of up to ``stride`` words each, held in the plan; whole licence texts need
+    a larger ``stride``.
     """
+    if longest := [t for t in templates if len(t.split()) > stride]:
+        raise ValueError(f"templates of more than {stride} words need a larger stride: {longest[0][:60]!r}")
     sets = {t: sorted(set(t.split())) for t in templates}
     need = {t: math.ceil(threshold * len(s) - 1e-9) for t, s in sets.items()}
     vocabulary = sorted({w for s in sets.values() for w in s})

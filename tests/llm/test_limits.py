@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexicount.llm import decontamination, mixing, near_duplicates, pages, quality
+from lexicount.llm import decontamination, licenses, mixing, near_duplicates, pages, quality
 
 
 @pytest.mark.parametrize("part", ["<a ", '<a href="', "<div>", "<div>x", "</b", "<p><i>"])
@@ -62,3 +62,12 @@ def test_items_of_any_script_are_divided_into_passes(spark, monkeypatch):
     df = spark.createDataFrame([(1, "before " + item), (2, item[::-1] + " after"), (3, "clean")], "id long, text string")
     found = {r.row.id: r["items"] for r in decontamination.find_test_content(df, "text", items).collect()}
     assert found == {1: ["a"], 2: ["b"], 3: []}
+
+
+def test_long_templates_need_a_larger_stride(spark):
+    template = " ".join(f"term{i}" for i in range(90))
+    df = spark.createDataFrame([(i, "x " * i + template + " y") for i in (0, 50, 99, 130)], "id long, text string")
+    with pytest.raises(ValueError):
+        licenses.match_templates(df, "text", [template])
+    found = licenses.match_templates(df, "text", [template], stride=100)
+    assert all(r.matches for r in found.collect())
