@@ -1,12 +1,15 @@
 """Cases at the edge of single operations: broken pages, hosts of any size, clashing columns and plans that shuffle texts once."""
 
+import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lexicount.llm import decontamination, licenses, mixing, near_duplicates, pages, quality
+from lexicount.llm.repeats import cut_repeats
 
 
 @pytest.mark.parametrize("part", ["<a ", '<a href="', "<div>", "<div>x", "</b", "<p><i>"])
@@ -71,3 +74,21 @@ def test_long_templates_need_a_larger_stride(spark):
         licenses.match_templates(df, "text", [template])
     found = licenses.match_templates(df, "text", [template], stride=100)
     assert all(r.matches for r in found.collect())
+
+
+@pytest.mark.parametrize("fan_bits", [10, 2])
+def test_repeated_passages_in_many_buckets(spark, fan_bits):
+    """Buckets of 2 KB, reached in one pass or in several, give the passages that a count of all windows gives."""
+    r = random.Random(5)
+    shared = [[f"s{r.randrange(500)}" for _ in range(r.choice([34, 35, 60]))] for _ in range(12)]
+    texts = [" ".join(w for _ in range(4) for w in [*(f"w{r.randrange(5000)}" for _ in range(r.randrange(60))), *r.choice(shared)]) for _ in range(60)]
+    texts += [texts[0], "", None, "short"]
+    seen = Counter(tuple(w[a : a + 35]) for t in texts if t for w in [t.split()] for a in range(len(w) - 34))
+    want = []
+    for t in filter(None, texts):
+        w = t.split()
+        gone = {p for a in range(len(w) - 34) if seen[tuple(w[a : a + 35])] > 1 for p in range(a, a + 35)}
+        if gone:
+            want.append((len(gone), " ".join(x for p, x in enumerate(w) if p not in gone)))
+    got = cut_repeats(spark.createDataFrame([(t,) for t in texts], "text string"), "text", bucket_bytes=2048, fan_bits=fan_bits)
+    assert sorted((r.n_removed, r.kept_text) for r in got.collect()) == sorted(want)
