@@ -11,8 +11,10 @@ import pytest
 
 from lexicount.operators.bursts import find_bursts
 from lexicount.operators.counting import count_words
+from lexicount.operators.lines import normalized_lines
 from lexicount.operators.word_graph import neighbour_links, rank_words
 from lexicount.plans import text_topics
+from lexicount.sources.patterns import load_patterns
 
 DAY = datetime.date(2024, 2, 27)
 
@@ -97,9 +99,15 @@ def test_ranks_of_words(spark, links_in_task):
     assert all(math.isclose(got[k], s, rel_tol=1e-4) for k, s in want.items())
 
 
-def test_ranks_of_the_corpus_sum_to_one(spark, sf001):
-    sums = text_topics.keyword_rank(spark, sf001).groupBy("file_id").sum("score").collect()
-    assert sums and all(math.isclose(r[1], 1, rel_tol=1e-9) for r in sums)
+def test_ranks_of_the_corpus(spark, sf001):
+    patterns = load_patterns(spark.read.parquet(f"{sf001}/pattern_files.parquet"), ["punctuation.txt", "frequent.txt"])
+    texts = defaultdict(list)
+    for r in normalized_lines(spark.read.parquet(f"{sf001}/text_lines.parquet"), "line", False, patterns, ["file_id"]).where("line IS NOT NULL").collect():
+        texts[r.file_id].append(re.sub("[^ \t\f]+", lambda m: m[0].encode().hex(), r.line))  # no character that Python alone takes for white space
+    want = dict(_plain_ranks(texts))
+    got = {(r.file_id, r.word.encode().hex()): r.score for r in text_topics.keyword_rank(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], s, rel_tol=1e-4) for k, s in want.items())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
