@@ -100,6 +100,28 @@ def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sum_counts(per_file.join(listing, "file_id"), by=["day"])
 
 
+def word_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain counts at three levels in one table: ``level, folder, day, word, cnt``.
+
+    ``level`` is ``day`` (a folder's files written on one UTC day), ``folder``
+    (all days of a folder) or ``corpus``; ``day`` and ``folder`` are null where
+    a row covers all of them.  Text is counted once: the higher levels add up
+    the counts of files, never their words again.
+    """
+    listing = (
+        read_table(spark, tables_dir, "corpus_files")
+        .where(visible())
+        .select("file_id", "folder", utc_day(F.col("modified_at")).alias("day"))
+    )
+    per_file = count_words(corpus_lines(spark, tables_dir), "line", by=["file_id"])
+    daily = sum_counts(per_file.join(listing, "file_id"), by=["folder", "day"])
+    summed = daily.groupingSets([["word", "folder", "day"], ["word", "folder"], ["word"]], "word", "folder", "day").agg(
+        F.sum("cnt").alias("cnt"), (F.grouping("folder") + F.grouping("day")).alias("covers")
+    )
+    level = F.element_at(F.array(*[F.lit(name) for name in ("day", "folder", "corpus")]), F.col("covers") + 1)
+    return summed.select(level.alias("level"), "folder", "day", "word", "cnt")
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKIP_FILES) -> DataFrame:
     """Exact distinct words and token totals of the four modes.
 
@@ -247,6 +269,20 @@ WITH tokens AS (
 SELECT folder, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY folder, word
 """
 
+# Counts of each level by a query of its own, in DuckDB SQL.
+WORD_COUNT_ROLLUP_SQL = r"""
+WITH tokens AS (
+  SELECT f.folder, date_trunc('day', f.modified_at) AS day, unnest(regexp_extract_all(t.line, '[^ \t\n\r\f]+')) AS word
+  FROM text_lines t JOIN corpus_files f ON f.file_id = t.file_id
+  WHERE NOT (f.name LIKE '\_%' ESCAPE '\' OR f.name LIKE '.%')
+)
+SELECT 'day' AS level, folder, day, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY folder, day, word
+UNION ALL
+SELECT 'folder', folder, NULL, word, count(*)::BIGINT FROM tokens GROUP BY folder, word
+UNION ALL
+SELECT 'corpus', NULL, NULL, word, count(*)::BIGINT FROM tokens GROUP BY word
+"""
+
 # Plain counts per UTC day of write time of visible listed files, in DuckDB SQL.
 WORD_COUNT_BY_DAY_SQL = r"""
 WITH tokens AS (
