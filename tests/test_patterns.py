@@ -1,19 +1,23 @@
 """Pattern files, pattern planning and pattern reports."""
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from lexicount.functions.patterns import (
+    STEP_TYPE,
     LiteralStep,
     NeedleRegexStep,
     RegexStep,
     WordSetStep,
     apply_stages,
+    delete_by_steps,
     literal_text,
     plan_steps,
     required_literal,
+    step_rows,
 )
 from lexicount.operators.counting import count_words
 from lexicount.plans import pattern_reports, word_counts
@@ -237,3 +241,23 @@ def test_default_skip_counts_equal_brute_force(spark, sf001, case_sensitive):
     tokens = stripped.select(F.explode(F.split("line", "[ \t\n\r\f]+")).alias("word")).where(F.col("word") != "")
     want = {r.word: r["count"] for r in tokens.groupBy("word").count().collect()}
     assert got == want
+
+
+def test_long_literal_runs_are_deleted_in_order(spark):
+    """Identifiers deleted in one scan, also where a deletion puts another identifier together."""
+    ids = [f"ZX-{i:04d}" for i in range(40)]
+    patterns = [*ids, "fa", "aistuvo", "aa", "Z"]
+    steps = plan_steps(patterns)
+    assert [(len(s.literals), s.apart) for s in steps] == [(41, True), (3, False)]
+    lines = ["ZX-0001 kept ZX-0099", "ZXZX-0003-0002 x", "ZXZX-0002-0001 x", "ZX-0ZX-0007001", "faistuvo aaa", "nothing", ""]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    want = []
+    for line in lines:
+        for p in patterns:
+            line = line.replace(p, "")
+        want.append(line)
+    assert [r.line for r in apply_stages(df, "line", patterns).collect()] == want
+    steps_as_data = F.from_json(F.lit(json.dumps(step_rows(patterns))), f"array<{STEP_TYPE}>")
+    pieces = F.array(F.struct(F.col("line").alias("piece"), F.lit(2).cast("long").alias("copies")))
+    by_data = df.select(F.inline(delete_by_steps(pieces, steps_as_data))).collect()
+    assert [(r.piece, r.copies) for r in by_data] == [(line, 2) for line in want]
