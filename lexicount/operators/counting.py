@@ -75,7 +75,10 @@ def count_words(
 
     Returns ``(*by, word, cnt)``; ``by`` columns of ``df`` become grouping
     keys, so per-file or per-folder counts come out of the same plan.
+    Patterns are deleted from distinct words, not from every line.
     """
+    if patterns:
+        return sum_counts(weighted_words(df, column, case_sensitive, patterns, by), by=by)
     return count_tokens(words(df, column, case_sensitive, patterns, keep=by), by=by)
 
 
