@@ -23,8 +23,8 @@ from lexicount.functions.patterns import (
     plan_steps,
     required_literal,
 )
-from lexicount.functions.text import line_pieces, literal_array
-from lexicount.operators.counting import count_words
+from lexicount.functions.text import literal_array
+from lexicount.operators.counting import count_words, counted_units
 from lexicount.plans.word_counts import DEFAULT_SKIP_FILES, corpus_lines
 from lexicount.sources.patterns import (
     collect_patterns,
@@ -104,8 +104,8 @@ def pattern_deletions(
 ) -> DataFrame:
     """``position, pattern, matches, chars_deleted`` for each kept pattern.
 
-    Every non-null line piece runs through the list in order, exactly as in
-    skip mode; each pattern records the non-empty matches it deletes and the
+    Every distinct word, or line piece where a pattern may match across words,
+    runs through the list in order, exactly as in skip mode; each pattern records the non-empty matches it deletes and the
     code points they held.  A row only carries entries for patterns that
     deleted something from it, so the per-pattern totals come from a small
     exploded set, not one value per row and pattern.
@@ -113,9 +113,9 @@ def pattern_deletions(
     files = read_table(spark, tables_dir, "pattern_files")
     ordered = patterns_from_table(files, skip_files)
     patterns = collect_patterns(ordered)
-    pieces = corpus_lines(spark, tables_dir).select(F.explode(line_pieces("line")).alias("text"))
+    units = counted_units(corpus_lines(spark, tables_dir), "line", True, patterns)
     hit_type = "array<struct<position:bigint,matches:bigint,chars:bigint>>"
-    df = pieces.select("text", F.array().cast(hit_type).alias("hits"))
+    df = units.select(F.col("line").alias("text"), "copies", F.array().cast(hit_type).alias("hits"))
 
     for positions, step in _positioned_steps(patterns):
         text, hits = F.col("text"), F.col("hits")
@@ -123,7 +123,7 @@ def pattern_deletions(
             after = step.apply(text)
             hit = _hit(positions[0], _nonempty_matches(text, step.pattern), F.length(text) - F.length(after))
             new_hits = F.when(after != text, F.array_append(hits, hit)).otherwise(hits)
-            df = df.select(after.alias("text"), new_hits.alias("hits"))
+            df = df.select(after.alias("text"), "copies", new_hits.alias("hits"))
             continue
         if isinstance(step, LiteralStep):
             entries = [{"p": p, "s": s, "n": s} for p, s in zip(positions, step.literals)]
@@ -146,15 +146,15 @@ def pattern_deletions(
         )
         if isinstance(step, LiteralStep) and step.guarded:
             walked = F.when(step.guard(text), walked).otherwise(start)
-        df = df.select(walked.alias("state")).select("state.text", "state.hits")
+        df = df.select(walked.alias("state"), "copies").select("state.text", "copies", "state.hits")
 
     # explode_outer keeps the optimizer from inferring a non-empty-array filter
     # and pushing it, with the whole chain of deletions, below the projections.
     totals = (
-        df.select(F.explode_outer("hits").alias("h"))
+        df.select("copies", F.explode_outer("hits").alias("h"))
         .where(F.col("h").isNotNull())
         .groupBy(F.col("h.position").alias("position"))
-        .agg(F.sum("h.matches").alias("matches"), F.sum("h.chars").alias("chars_deleted"))
+        .agg(F.sum(F.col("h.matches") * F.col("copies")).alias("matches"), F.sum(F.col("h.chars") * F.col("copies")).alias("chars_deleted"))
     )
     return (
         ordered.join(totals, "position", "left")
