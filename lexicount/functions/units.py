@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lexicount.functions.patterns import literal_text, required_literal
-from lexicount.functions.text import as_column, token_array
+from lexicount.functions.text import as_column, fold_case, token_array
 
 # Word delimiters that a line piece can hold, and how a negated class names them.
 _DELIMITERS = {" ": r"\ |\\s", "\t": r"\t|\\t|\\s", "\f": r"\f|\\f|\\s"}
@@ -71,28 +71,31 @@ def _in_order(chars: str, without: str = "") -> str:
     return "".join(f"[^{_one_of(c + without)}]*+{_one_of(c)}" for c in chars)
 
 
-def text_units(piece: Column | str, patterns) -> Column:
+def text_units(piece: Column | str, patterns, any_case: bool = False) -> Column:
     """Array of the units of a line piece; ``patterns`` (each must pass ``can_cut``) can be deleted from every unit alone.
 
     Blank stretches between units are left out. ``patterns`` may also be all
-    those of several lists, none of which has one of them twice.
+    those of several lists, none of which has one of them twice. With
+    ``any_case`` the units serve the lowercased text as well.
     """
     piece = as_column(piece)
-    joining, whole = None, []
+    joining, whole, blind = None, {}, "(?iu)" if any_case else ""
     for pattern in patterns:
         crossed = crossed_delimiters(pattern)
         if not crossed:
             continue
         literal = literal_text(pattern)
-        if joining is None and literal and literal[:-1] and literal[-1] in _DELIMITERS and not set(literal[:-1]) & set(_DELIMITERS):
+        plain = not any_case or _needed(pattern).isascii()  # others may come from characters that no case-blind test finds
+        if joining is None and plain and literal and literal[:-1] and literal[-1] in _DELIMITERS and not set(literal[:-1]) & set(_DELIMITERS):
             joining = literal
             continue
-        whole.append(f"\\A(?=[^{_one_of(crossed)}]*+[{_one_of(crossed)}]){_in_order(_needed(pattern))}")
+        held = f"\\A(?=[^{_one_of(crossed)}]*+[{_one_of(crossed)}]){_in_order(_needed(pattern))}"
+        whole[held] = piece.rlike(blind + held) if plain else piece.rlike(held) | fold_case(piece).rlike(held)
     units = token_array(piece)
     if joining:
         rest = f"[^{_one_of(''.join(_DELIMITERS))}]"
         joined = f"{_in_order(joining[:-1], ''.join(_DELIMITERS))}{rest}*+{_one_of(joining[-1])}"
-        units = F.regexp_extract_all(piece, F.lit(f"(?:{joined})++{rest}*+|{rest}++"), F.lit(0))
+        units = F.regexp_extract_all(piece, F.lit(f"{blind}(?:{joined})++{rest}*+|{rest}++"), F.lit(0))
     if whole:
-        units = F.when(reduce(or_, [piece.rlike(w) for w in dict.fromkeys(whole)]), F.array(piece)).otherwise(units)
+        units = F.when(reduce(or_, list(whole.values())), F.array(piece)).otherwise(units)
     return units

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.text import line_pieces, maybe_fold
+from lexicount.functions.text import fold_case, line_pieces, maybe_fold
 from lexicount.functions.units import can_cut, text_units
 from lexicount.operators.lines import strip_patterns
 from lexicount.operators.tokens import tokenize, words
@@ -40,18 +40,32 @@ def counted_units(
     case_sensitive: bool,
     patterns,
     by: tuple[str, ...] | list[str] = (),
+    any_case: bool = False,
 ) -> DataFrame:
     """``(*by, column, copies)``: every distinct text from which ``patterns`` have to be deleted, once with its number.
 
     These are single words, wherever no pattern can match across words (see
-    ``text_units``), or else whole line pieces.
+    ``text_units``), or else whole line pieces. With ``any_case`` they can be
+    lowercased before ``patterns`` are deleted, with the same words as the
+    lowercased text.
     """
     pieces = df.select(*by, F.explode(line_pieces(maybe_fold(column, case_sensitive))).alias(column))
     if all(can_cut(p) for p in patterns):
-        pieces = pieces.select(*by, F.explode(text_units(column, patterns)).alias(column))
+        pieces = pieces.select(*by, F.explode(text_units(column, patterns, any_case)).alias(column))
     return pieces.groupBy(*by, column).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def unit_words(units: DataFrame, column: str, patterns, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """``(*by, word, cnt)`` of ``counted_units`` after deleting ``patterns``; a word may have several rows, whose ``cnt`` add up."""
+    stripped = strip_patterns(units, column, patterns)
+    return tokenize(stripped, column, keep=[*by, "copies"]).select(*by, "word", F.col("copies").alias("cnt"))
+
+
+def folded_units(units: DataFrame, column: str) -> DataFrame:
+    """``counted_units`` (made for ``any_case``) in lowercase, equal ones together."""
+    return units.groupBy(fold_case(column).alias(column)).agg(F.sum("copies").alias("copies"))
+
+
 def weighted_words(
     df: DataFrame,
     column: str,
@@ -60,8 +74,7 @@ def weighted_words(
     by: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """``(*by, word, cnt)`` after deleting ``patterns``; a word may have several rows, whose ``cnt`` add up."""
-    units = strip_patterns(counted_units(df, column, case_sensitive, patterns, by), column, patterns)
-    return tokenize(units, column, keep=[*by, "copies"]).select(*by, "word", F.col("copies").alias("cnt"))
+    return unit_words(counted_units(df, column, case_sensitive, patterns, by), column, patterns, by)
 
 
 def count_words(

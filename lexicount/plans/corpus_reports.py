@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import fold_case, line_piece_count, token_count
-from lexicount.operators.counting import count_words, sum_counts
+from lexicount.operators.counting import count_words, counted_units, folded_units, sum_counts, unit_words
 from lexicount.plans.word_counts import DEFAULT_SKIP_FILES, corpus_lines, corpus_patterns
-from lexicount.sources.scratch import fresh_path
+from lexicount.sources.scratch import fresh_path, stored
 from lexicount.sources.tables import read_table
 
 
@@ -128,14 +128,16 @@ def vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKI
     Folded counts are derived from the plain ones: lowercasing a word gives
     the same token as lowercasing its line (delimiters neither change nor
     carry case context), so folded mode is a re-grouping of the plain
-    vocabulary instead of another pass over the text.
+    vocabulary instead of another pass over the text.  The text is read once:
+    all four modes start from its distinct words, or longer units where a
+    pattern may match across words.
     """
     patterns = corpus_patterns(spark, tables_dir, skip_files)
-    lines = corpus_lines(spark, tables_dir)
-    plain = count_words(lines, "line")
+    units = stored(counted_units(corpus_lines(spark, tables_dir), "line", True, patterns, any_case=True), "vocabulary")
+    plain = sum_counts(unit_words(units, "line", ()))
     folded = sum_counts(plain.select(fold_case("word").alias("word"), "cnt"))
-    skip = count_words(lines, "line", True, patterns)
-    folded_skip = count_words(lines, "line", False, patterns)
+    skip = sum_counts(unit_words(units, "line", patterns))
+    folded_skip = sum_counts(unit_words(folded_units(units, "line"), "line", patterns))
 
     def summary(mode: str, counts: DataFrame) -> DataFrame:
         return counts.agg(

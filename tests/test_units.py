@@ -5,10 +5,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from lexicount.functions.text import line_pieces, maybe_fold
 from lexicount.functions.units import can_cut, crossed_delimiters
-from lexicount.operators.counting import count_words, counted_units
-from lexicount.plans import pattern_reports, runs
+from lexicount.operators.counting import count_tokens, count_words, counted_units, folded_units, sum_counts, unit_words
+from lexicount.operators.lines import strip_patterns
+from lexicount.operators.tokens import tokenize
+from lexicount.plans import corpus_reports, pattern_reports, runs
 
 LISTS = [
     [r"\bthe\b", "the ", r"\.", "st"],
@@ -72,3 +76,19 @@ def test_deletions_and_replays_of_repeated_words(spark, scratch):
     lists = {"p.txt": patterns, "space.txt": [r"\s+", "the"]}
     want = Counter((n, w) for n, _, cased, names in settings for x in lines for w in words_after(x if cased else x.lower(), [p for f in names for p in lists[f]]))
     assert {(r.setting, r.word): r.cnt for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("patterns", [*LISTS, ["i̇ x", "ς ", "K "]])
+def test_one_set_of_units_serves_both_cases(spark, patterns):
+    lines = [*made_up_lines(), *(x.upper() for x in made_up_lines()), "İ x ΟΔΟΣ a K b K c", "ος ΑΣ. THE END t h e"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    units = counted_units(df, "line", True, patterns, any_case=True)
+    for given, case_sensitive in ((units, True), (folded_units(units, "line"), False)):
+        got = {r.word: r.cnt for r in sum_counts(unit_words(given, "line", patterns)).collect()}
+        whole = strip_patterns(df.select(F.explode(line_pieces(maybe_fold("line", case_sensitive))).alias("line")), "line", patterns)
+        assert got == {r.word: r.cnt for r in count_tokens(tokenize(whole, "line")).collect()}
+
+
+@pytest.mark.parametrize("report", [corpus_reports.vocabulary_size])
+def test_vocabulary_reports_read_the_text_once(spark, sf001, report):
+    assert "text_lines" not in report(spark, sf001)._jdf.queryExecution().toString()
