@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import fold_case
+from lexicount.operators.counting import counted_units, folded_units, unit_words
 from lexicount.operators.sketches import approx_distinct, approx_distinct_words, count_min_estimates, heavy_hitters
-from lexicount.operators.tokens import tokenize, words
+from lexicount.operators.tokens import tokenize
 from lexicount.plans.word_counts import DEFAULT_SKIP_FILES, corpus_lines, corpus_patterns
+from lexicount.sources.scratch import stored
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFAULT_SKIP_FILES) -> DataFrame:
@@ -18,12 +20,12 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFA
 
     Each estimate has a relative standard error of about 0.8%.
 
-    Plain and folded estimates share one pass over the plain tokens (a
-    folded token is the lowercased plain token).
+    The text is read once: all four modes start from its distinct words, or
+    longer units where a pattern may match across words.
     """
     patterns = corpus_patterns(spark, tables_dir, skip_files)
-    lines = corpus_lines(spark, tables_dir)
-    plain = tokenize(lines, "line").agg(
+    units = stored(counted_units(corpus_lines(spark, tables_dir), "line", True, patterns, any_case=True), "vocabulary")
+    plain = unit_words(units, "line", ()).agg(
         approx_distinct("word").alias("plain"),
         approx_distinct(fold_case("word")).alias("folded"),
     )
@@ -35,8 +37,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFA
             )
         )
     )
-    skip = approx_distinct_words(words(lines, "line", True, patterns))
-    folded_skip = approx_distinct_words(words(lines, "line", False, patterns))
+    skip = approx_distinct_words(unit_words(units, "line", patterns))
+    folded_skip = approx_distinct_words(unit_words(folded_units(units, "line"), "line", patterns))
     parts = [
         both,
         skip.select(F.lit("skip").alias("mode"), "approx_distinct"),

@@ -12,7 +12,7 @@ from lexicount.functions.units import can_cut, crossed_delimiters
 from lexicount.operators.counting import count_tokens, count_words, counted_units, folded_units, sum_counts, unit_words
 from lexicount.operators.lines import strip_patterns
 from lexicount.operators.tokens import tokenize
-from lexicount.plans import corpus_reports, pattern_reports, runs
+from lexicount.plans import approximate, corpus_reports, pattern_reports, runs
 
 LISTS = [
     [r"\bthe\b", "the ", r"\.", "st"],
@@ -89,6 +89,6 @@ def test_one_set_of_units_serves_both_cases(spark, patterns):
         assert got == {r.word: r.cnt for r in count_tokens(tokenize(whole, "line")).collect()}
 
 
-@pytest.mark.parametrize("report", [corpus_reports.vocabulary_size])
+@pytest.mark.parametrize("report", [corpus_reports.vocabulary_size, approximate.approx_vocabulary_size])
 def test_vocabulary_reports_read_the_text_once(spark, sf001, report):
     assert "text_lines" not in report(spark, sf001)._jdf.queryExecution().toString()
