@@ -17,6 +17,15 @@ from lexicount.operators.lines import split_lines, strip_patterns
 from lexicount.operators.tokens import tokenize
 
 
+#: Bytes of text whose words one task sorts into the index, and places that one task compares in a search.
+TASK_BYTES, TASK_PLACES = 16 * 1024 * 1024, 2_000_000
+
+
+def _tasks(size: int, most: int, spark: SparkSession) -> int:
+    """So many tasks that each has about ``most`` of ``size``. Words compress so well that their size on disk is no guide."""
+    return max(-(-size // most), spark.sparkContext.defaultParallelism)
+
+
 def indexed_words(df: DataFrame, column: str, patterns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep``, ``piece``, ``position`` and ``word`` of every word, lowercased and without what ``patterns`` match."""
     folded = df.select(*keep, fold_case(column).alias(column))
@@ -34,8 +43,9 @@ def write_phrase_index(lines: DataFrame, column: str, key: Sequence[str], patter
     """
     places = indexed_words(lines, column, patterns, key)
     order = ["word", *key, "piece", "position"]
-    places.repartitionByRange(*order[:-2]).dropDuplicates(order).sortWithinPartitions(*order).select(*order).write.parquet(f"{path}/places")
     spark = lines.sparkSession
+    size = lines.agg(F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first()[0]
+    places.repartitionByRange(_tasks(size, TASK_BYTES, spark), *order[:-2]).dropDuplicates(order).sortWithinPartitions(*order).select(*order).write.parquet(f"{path}/places")
     spark.createDataFrame(list(enumerate(patterns)), "position long, pattern string").coalesce(1).write.parquet(f"{path}/patterns")
 
 
@@ -68,6 +78,7 @@ def find_phrases(spark: SparkSession, path: str, phrases: Sequence[str]) -> Data
     if not lengths:
         return places.select(F.lit("").alias("phrase"), *piece, "position").limit(0)
     own = places.where(F.col("word").isin(sorted({w for words in wanted for w in words})))
+    own = own.repartition(_tasks(own.count(), TASK_PLACES, spark), *piece)
     ahead = F.collect_list(F.struct("position", "word")).over(Window.partitionBy(*piece).orderBy("position").rowsBetween(0, lengths[-1] - 1))
     unbroken = [
         F.when(F.get("ahead", F.lit(n - 1))["position"] == F.col("position") + (n - 1), F.concat_ws(" ", F.slice("ahead", 1, n)["word"])) for n in lengths

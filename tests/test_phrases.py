@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from lexicount.operators import phrase_index
 from lexicount.operators.phrase_index import find_phrases, write_phrase_index
 from lexicount.operators.repeated_phrases import repeated_phrases
 from lexicount.operators.spelling import similar_words
@@ -77,6 +78,16 @@ def test_phrases_and_text_are_treated_alike(spark, scratch):
     assert found("dog", "sat the") == found("...") == found() == []
 
 
+def test_a_large_index_is_sorted_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(phrase_index, "TASK_BYTES", 1000)
+    monkeypatch.setattr(phrase_index, "TASK_PLACES", 50)
+    lines = [(i, 0, f"word{i} of the sea {i % 7}") for i in range(4000)]
+    write_phrase_index(spark.createDataFrame(lines, "file long, at long, line string"), "line", ["file", "at"], [], f"{scratch}/index")
+    size = sum(len(line) for *_, line in lines)
+    assert len([f for f in os.listdir(f"{scratch}/index/places") if f.endswith(".parquet")]) > size / 1000 / 2
+    assert {r.file for r in find_phrases(spark, f"{scratch}/index", ["the sea 3"]).collect()} == set(range(3, 4000, 7))
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
