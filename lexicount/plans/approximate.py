@@ -20,12 +20,15 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, skip_files=DEFA
 
     Each estimate has a relative standard error of about 0.8%.
 
-    The text is read once: all four modes start from its distinct words, or
-    longer units where a pattern may match across words.
+    Plain and folded estimates share one pass over the plain tokens (a
+    folded token is the lowercased plain token).  Patterns are deleted from
+    the distinct words of the text, or longer units where one may match
+    across words.
     """
     patterns = corpus_patterns(spark, tables_dir, skip_files)
-    units = stored(counted_units(corpus_lines(spark, tables_dir), "line", True, patterns, any_case=True), "vocabulary")
-    plain = unit_words(units, "line", ()).agg(
+    lines = corpus_lines(spark, tables_dir)
+    units = stored(counted_units(lines, "line", True, patterns, any_case=True), "vocabulary")
+    plain = tokenize(lines, "line").agg(
         approx_distinct("word").alias("plain"),
         approx_distinct(fold_case("word")).alias("folded"),
     )
