@@ -63,15 +63,15 @@ def write_large_files(lines: DataFrame, contents: DataFrame, path: str, file_byt
     dealt = (
         lines.withColumn("place", F.monotonically_increasing_id())
         .join(plan, "folder")
-        .select("key", "file", "place", "line", F.pmod(F.xxhash64("key") % tasks + part, F.lit(tasks)).cast("int").alias("task"))
+        .select("key", "place", "line", F.pmod(F.xxhash64("key") % tasks + part, F.lit(tasks)).cast("int").alias("task"))
         .repartitionById(tasks, "task")
     )
     # Readers drop one byte-order mark at the start of a file: a first line that begins with one needs another.
-    first = F.row_number().over(Window.partitionBy("key", "task").orderBy("file", "place")) == 1
+    first = F.row_number().over(Window.partitionBy("key", "task").orderBy("place")) == 1
     marked = F.when(first & F.col("line").startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     (
         dealt.withColumn("value", marked)
-        .sortWithinPartitions("key", "task", "file", "place")
+        .sortWithinPartitions("key", "task", "place")
         .select("key", "value")
         .write.partitionBy("key").option("compression", "none").text(path)
     )
